@@ -27,7 +27,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
                   extra: dict | None = None) -> SparkSession:
     """A local session with the recommended settings, for tests and single-machine runs."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
-               .config("spark.ui.enabled", "false")
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
