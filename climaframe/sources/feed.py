@@ -27,6 +27,8 @@ PRECIPITATION_FOLDER = "precipitation-readings/"
 
 LOADED_COLUMNS = ["file", "line_no", "station", "date", "time", "value", "quality", "received_at"]
 QUARANTINE_COLUMNS = ["file", "line_no", "line", "reason", "received_at"]
+LOADED_SCHEMA = ("file string, line_no bigint, station string, date date, time string, value double, "
+                 "quality string, received_at timestamp")
 
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
