@@ -111,14 +111,18 @@ def kernel_weights(features: DataFrame, hours: list[int] | None = None, bandwidt
 def kernel_forecast(temps: DataFrame, stations: DataFrame, point: tuple[float, float] = DEFAULT_POINT,
                     date=DEFAULT_DATE, hours: list[int] | None = None,
                     bandwidths: Bandwidths = DEFAULT_BANDWIDTHS, combine: str = "sum",
-                    radius_km: float = EARTH_RADIUS_KM, swap_axes: bool = False) -> DataFrame:
+                    radius_km: float = EARTH_RADIUS_KM, swap_axes: bool = False,
+                    sample_fraction: float | None = None, seed: int = 17) -> DataFrame:
     """target_time, forecast: one day's forecast at a point, from one pass over the earlier readings.
 
     No earlier reading gives no rows; a total weight of exactly zero (possible with ``combine='product'``) gives a
-    null forecast.
+    null forecast. With ``sample_fraction``, each earlier reading is kept independently with that probability
+    (a Bernoulli sample drawn inside each task with a fixed seed) and the forecast is computed from the sample.
     """
     hours = hours or target_hours()
     f = forecast_features(temps, stations, point, date, radius_km, swap_axes)
+    if sample_fraction is not None:
+        f = f.sample(withReplacement=False, fraction=float(sample_fraction), seed=seed)
     sums = []
     for h in hours:
         w = _weight(F.col("distance_km"), F.col("day_offset"), F.lit(3600 * h) - F.col("seconds"), bandwidths, combine)
@@ -127,7 +131,10 @@ def kernel_forecast(temps: DataFrame, stations: DataFrame, point: tuple[float, f
     rows = F.explode(F.array(*[F.struct(F.lit(hour_label(h)).alias("target_time"),
                                         F.when(F.col(f"den_{h}") != 0, F.col(f"num_{h}") / F.col(f"den_{h}"))
                                         .alias("forecast")) for h in hours]))
-    return agg.where(F.col("n") > 0).select(rows.alias("r")).select("r.target_time", "r.forecast")
+    out = agg.where(F.col("n") > 0).select(rows.alias("r"), "n").select("r.target_time", "r.forecast", "n")
+    if sample_fraction is None:
+        return out.drop("n")
+    return out.withColumnRenamed("n", "n_readings")
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -194,22 +201,28 @@ def _dense_cumulative(sparse: DataFrame, key: str, n_segs: int) -> DataFrame:
     return filled.select(key, "seg", F.sum("n").over(w).alias("cn"), F.sum("sv").over(w).alias("csv"))
 
 
-def additive_forecasts(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours: list[int] | None = None,
-                       bandwidths: Bandwidths = DEFAULT_BANDWIDTHS, radius_km: float = EARTH_RADIUS_KM,
-                       swap_axes: bool = False, summaries: ReadingSummaries | None = None) -> DataFrame:
-    """target_id, target_time, forecast for every target (target_id, latitude, longitude, target_date).
+def additive_terms(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours: list[int] | None = None,
+                   distance_bws: list[float] = (100.0,), day_bws: list[float] = (3.0,),
+                   time_bws: list[float] = (10800.0,), radius_km: float = EARTH_RADIUS_KM,
+                   swap_axes: bool = False) -> DataFrame:
+    """The three kernel terms of the summed-kernel forecast, for several bandwidths of each kernel at once.
 
-    Summed kernels only. Targets without an earlier reading give no rows.
+    Targets are (target_id, latitude, longitude, target_date). Returns one row per target with an earlier reading
+    and target time: target_id, target_time, and for bandwidth i of a kernel the numerator and denominator sums
+    ``num_d{i}``/``den_d{i}`` (distance), ``num_day{i}``/``den_day{i}`` (day) and ``num_t{i}``/``den_t{i}``
+    (time of day). A forecast is (num_d + num_day + num_t) / (den_d + den_day + den_t) for one choice per kernel,
+    so every combination of bandwidths is available without another pass.
     """
     hours = hours or target_hours()
     spark = temps.sparkSession
     coords = station_coordinates(stations)
-    segs = _segments(targets)
+    segs = _segments(targets).cache()
     n_segs = segs.count()
     if n_segs == 0:
-        return spark.createDataFrame([], "target_id long, target_time string, forecast double")
+        segs.unpersist()
+        return spark.createDataFrame([], "target_id long, target_time string")
     last = segs.agg(F.max("target_date")).first()[0]
-    s = summaries or summarise_readings(temps, coords, F.lit(last))
+    s = summarise_readings(temps, coords, F.lit(last))
 
     # Distance term: per target, sum over stations of kd(station, point) times the station's totals before D.
     station_seg = (_assign_segment(s.by_station_day, segs).groupBy("station", "seg")
@@ -223,37 +236,68 @@ def additive_forecasts(temps: DataFrame, stations: DataFrame, targets: DataFrame
         dist = great_circle_km(F.col("s_lon"), F.col("s_lat"), F.col("longitude"), F.col("latitude"), radius_km)
     else:
         dist = great_circle_km(F.col("s_lat"), F.col("s_lon"), F.col("latitude"), F.col("longitude"), radius_km)
-    kd = gaussian(dist, bandwidths.distance_km)
-    term_d = pairs.groupBy("target_id").agg(F.sum(kd * F.col("csv")).alias("num_d"), F.sum(kd * F.col("cn")).alias("den_d"),
-                                            F.sum("cn").alias("n_before"))
-
-    # Day term: per target date, the days inside the kernel's non-zero band.
-    cutoff = _day_cutoff(bandwidths.days)
+    pairs = pairs.withColumn("dist", dist)
+    d_sums = [F.sum("cn").alias("n_before")]
+    for i, h in enumerate(distance_bws):
+        kd = gaussian(F.col("dist"), h)
+        d_sums += [F.sum(kd * F.col("csv")).alias(f"num_d{i}"), F.sum(kd * F.col("cn")).alias(f"den_d{i}")]
+    term_d = pairs.groupBy("target_id").agg(*d_sums)
+
+    # Day term: per target date, the days inside the widest kernel's non-zero band.
+    cutoff = max(_day_cutoff(h) for h in day_bws)
     band = (segs.select("target_date", F.explode(F.sequence(F.lit(1), F.lit(cutoff))).alias("o"))
             .withColumn("date", F.date_sub("target_date", F.col("o"))))
-    kday = gaussian(-F.col("o"), bandwidths.days)
-    term_day = (band.join(s.by_day, "date").groupBy("target_date")
-                .agg(F.sum(kday * F.col("sv")).alias("num_day"), F.sum(kday * F.col("n")).alias("den_day")))
+    day_sums = []
+    for i, h in enumerate(day_bws):
+        kday = gaussian(-F.col("o"), h)
+        day_sums += [F.sum(kday * F.col("sv")).alias(f"num_day{i}"), F.sum(kday * F.col("n")).alias(f"den_day{i}")]
+    term_day = band.join(s.by_day, "date").groupBy("target_date").agg(*day_sums)
 
     # Time-of-day term: per target date and target time, sums over seconds of the day before D.
     sec_seg = (_assign_segment(s.by_second_day, segs).groupBy("seconds", "seg")
                .agg(F.sum("n").alias("n"), F.sum("sv").alias("sv")))
     times = F.array(*[F.struct(F.lit(hour_label(h)).alias("target_time"), F.lit(3600 * h).alias("ts"))
                       for h in hours])
-    kt = gaussian(F.col("t.ts") - F.col("seconds"), bandwidths.seconds)
-    per_seg = (sec_seg.withColumn("t", F.explode(times)).groupBy(F.col("t.target_time").alias("target_time"), "seg")
-               .agg(F.sum(kt * F.col("sv")).alias("sv"), F.sum(kt * F.col("n")).alias("n")))
-    time_cum = _dense_cumulative(per_seg.withColumnRenamed("target_time", "tt"), "tt", n_segs)
+    exploded = sec_seg.withColumn("t", F.explode(times))
+    t_parts = []
+    for i, h in enumerate(time_bws):
+        kt = gaussian(F.col("t.ts") - F.col("seconds"), h)
+        per_seg = (exploded.groupBy(F.col("t.target_time").alias("tt"), "seg")
+                   .agg(F.sum(kt * F.col("sv")).alias("sv"), F.sum(kt * F.col("n")).alias("n")))
+        cum = _dense_cumulative(per_seg, "tt", n_segs).select(
+            "tt", "seg", F.col("csv").alias(f"num_t{i}"), F.col("cn").alias(f"den_t{i}"))
+        t_parts.append(cum)
+    time_cum = t_parts[0]
+    for part in t_parts[1:]:
+        time_cum = time_cum.join(part, ["tt", "seg"])
     term_t = (segs.select("target_date", (F.col("seg") - 1).alias("seg")).join(time_cum, "seg")
-              .select("target_date", F.col("tt").alias("target_time"), F.col("csv").alias("num_t"),
-                      F.col("cn").alias("den_t")))
-
-    out = (tgt.select("target_id", "target_date").join(term_d, "target_id").where(F.col("n_before") > 0)
-           .join(term_day, "target_date", "left").join(term_t, "target_date")
-           .fillna(0.0, subset=["num_day", "den_day"]))
-    num = F.col("num_d") + F.col("num_day") + F.col("num_t")
-    den = F.col("den_d") + F.col("den_day") + F.col("den_t")
-    return out.select("target_id", "target_time", F.when(den != 0, num / den).alias("forecast"))
+              .withColumnRenamed("tt", "target_time").drop("seg"))
+
+    day_cols = [c for i in range(len(day_bws)) for c in (f"num_day{i}", f"den_day{i}")]
+    return (tgt.select("target_id", "target_date").join(term_d, "target_id").where(F.col("n_before") > 0)
+            .join(term_day, "target_date", "left").fillna(0.0, subset=day_cols)
+            .join(term_t, "target_date").drop("target_date"))
+
+
+def combine_terms(terms: DataFrame, d: int = 0, day: int = 0, t: int = 0) -> Column:
+    """The forecast from one bandwidth choice per kernel (indices into the lists given to ``additive_terms``)."""
+    num = F.col(f"num_d{d}") + F.col(f"num_day{day}") + F.col(f"num_t{t}")
+    den = F.col(f"den_d{d}") + F.col(f"den_day{day}") + F.col(f"den_t{t}")
+    return F.when(den != 0, num / den)
+
+
+def additive_forecasts(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours: list[int] | None = None,
+                       bandwidths: Bandwidths = DEFAULT_BANDWIDTHS, radius_km: float = EARTH_RADIUS_KM,
+                       swap_axes: bool = False) -> DataFrame:
+    """target_id, target_time, forecast for every target (target_id, latitude, longitude, target_date).
+
+    Summed kernels only. Targets without an earlier reading give no rows.
+    """
+    terms = additive_terms(temps, stations, targets, hours, [bandwidths.distance_km], [bandwidths.days],
+                           [bandwidths.seconds], radius_km, swap_axes)
+    if "num_d0" not in terms.columns:
+        return terms.withColumn("forecast", F.lit(None).cast("double"))
+    return terms.select("target_id", "target_time", combine_terms(terms).alias("forecast"))
 
 
 def request_forecasts(temps: DataFrame, stations: DataFrame, requests: DataFrame, hours: list[int] | None = None,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climaframe.operators import forecast
+from climaframe.operators import evaluation, forecast
 from climaframe.sources import tables as t
 from climaframe.sources.sinks import write_result
 
@@ -51,3 +51,19 @@ def kernel_forecast_grid(spark: SparkSession, tables: str) -> DataFrame:
 
 def nearest_stations_to_requests(spark: SparkSession, tables: str) -> DataFrame:
     return forecast.nearest_stations(t.forecast_requests(spark, tables), t.stations(spark, tables))
+
+
+def sampled_kernel_forecast(spark: SparkSession, tables: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """The default summed-kernel forecast from a Bernoulli sample of the earlier readings (with its sample size)."""
+    return forecast.kernel_forecast(t.temperature_readings(spark, tables), t.stations(spark, tables),
+                                    sample_fraction=fraction, seed=seed)
+
+
+def kernel_forecast_backtest(spark: SparkSession, tables: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Every observed station-day and target hour forecast from earlier readings, with its error."""
+    return evaluation.forecast_backtest(t.temperature_readings(spark, tables), t.stations(spark, tables), years)
+
+
+def kernel_bandwidth_search(spark: SparkSession, tables: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Forecast errors of every bandwidth combination of the default grid, ranked by root-mean-square error."""
+    return evaluation.bandwidth_search(t.temperature_readings(spark, tables), t.stations(spark, tables), years)

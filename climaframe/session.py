@@ -24,9 +24,13 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "climaframe",
-                  extra: dict | None = None) -> SparkSession:
-    """A local session with the recommended settings, for tests and single-machine runs."""
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A local session with the recommended settings, for tests and single-machine runs.
+
+    In local mode every task runs inside the driver, so ``driver_memory`` is the memory of the whole job.
+    """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():

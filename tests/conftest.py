@@ -15,7 +15,7 @@ def data_root() -> str:
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="climaframe-tests-")
     session = local_session(4, shuffle_partitions=8, extra={"spark.checkpoint.dir": checkpoints,
-                                                           "spark.driver.memory": "4g"})
+                                                           })
     yield session
     session.stop()
 
