@@ -89,6 +89,20 @@ def annual_extremes_dense(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEA
             .select("year", "max_value", "max_station", "min_value", "min_station"))
 
 
+def annual_percentiles_approx(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEARS,
+                              quantiles: tuple[float, ...] = (0.01, 0.5, 0.99), accuracy: int = 10000) -> DataFrame:
+    """year, p01, p50, p99: approximate percentiles of each year's readings (repeated rows count).
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per year, so each map task sends one small sketch per
+    year instead of its readings; every answer is an actual reading whose rank is within n / ``accuracy`` of the
+    exact rank, and the three answers come from one sketch, so they are ordered.
+    """
+    names = [f"p{int(round(q * 100)):02d}" for q in quantiles]
+    agg = (_year_values(temps, years).groupBy("year")
+           .agg(F.percentile_approx("value", list(quantiles), accuracy).alias("p")))
+    return agg.select("year", *[F.col("p").getItem(i).alias(n) for i, n in enumerate(names)])
+
+
 def annual_max_ranked(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     """position, year, station, value: the annual maxima ordered hottest first, then year and station ascending.
 

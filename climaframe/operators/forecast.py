@@ -33,6 +33,7 @@ from climaframe.functions.calendar import seconds_of_day
 from climaframe.functions.geo import EARTH_RADIUS_KM, great_circle_km, point_distance_km
 from climaframe.functions.kernels import gaussian, hour_label, target_hours
 from climaframe.operators.selection import station_coordinates
+from climaframe.session import enable_checkpoints
 
 DEFAULT_POINT = (58.4104, 15.563)
 DEFAULT_DATE = datetime.date(2013, 6, 4)
@@ -335,23 +336,79 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, date=DEFAULT_DATE,
     return (grid.join(fc, "target_id").select("latitude", "longitude", "target_time", "forecast"))
 
 
-def nearest_stations(requests: DataFrame, stations: DataFrame, k: int = 5,
-                     radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+def nearest_stations(requests: DataFrame, stations: DataFrame, k: int = 5, radius_km: float = EARTH_RADIUS_KM,
+                     cell_degrees: float = 0.5) -> DataFrame:
     """request_id, rank, station, distance_km: the k registered stations closest to each request's point.
 
-    Equal distances are ordered by station id. ``rank <= k`` over a window lets Spark keep only k rows per
-    request in each task before the shuffle.
+    Exact search without pairing every request with every station. Stations are bucketed into cells of
+    ``cell_degrees``; a request first looks at the (2L+1) x (2L+1) cells around its own, L = 1. Its top k there are
+    final when there are k of them and the k-th is strictly closer than any point outside the block can be (a
+    lower bound from the block's latitude and longitude margins). Requests not yet settled look again with L
+    doubled; once the block covers every occupied cell, all stations are candidates and every request settles.
+    Equal distances are ordered by station id.
     """
-    coords = station_coordinates(stations).select("station", F.col("latitude").alias("s_lat"),
-                                                  F.col("longitude").alias("s_lon"))
-    pts = requests.select("request_id", "latitude", "longitude")
-    pairs = pts.join(coords, how="cross").select(
-        "request_id", "station",
-        great_circle_km(F.col("s_lat"), F.col("s_lon"), F.col("latitude"), F.col("longitude"), radius_km)
-        .alias("distance_km"))
-    w = Window.partitionBy("request_id").orderBy(F.col("distance_km").asc(), F.col("station").asc())
-    return (pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("request_id", F.col("rank").cast("int"), "station", "distance_km"))
+    spark = requests.sparkSession
+    enable_checkpoints(spark)
+    coords = station_coordinates(stations)
+    cells = coords.select("station", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
+                          F.floor(F.col("latitude") / cell_degrees).cast("int").alias("ci"),
+                          F.floor(F.col("longitude") / cell_degrees).cast("int").alias("cj")).cache()
+    extent = cells.agg(F.count(F.lit(1)).alias("n"), F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).first()
+    n_stations = extent[0]
+    empty = spark.createDataFrame([], "request_id long, rank int, station string, distance_km double")
+    if n_stations == 0:
+        return empty
+    pending = requests.select("request_id", "latitude", "longitude",
+                              F.floor(F.col("latitude") / cell_degrees).cast("int").alias("ri"),
+                              F.floor(F.col("longitude") / cell_degrees).cast("int").alias("rj"))
+    need = min(k, n_stations)
+    settled = []
+    level = 1
+    while True:
+        # Covering level: the block around any request reaches every occupied cell.
+        covering = pending.agg(F.max(F.greatest(F.abs(F.col("ri") - extent[1]), F.abs(F.col("ri") - extent[2]),
+                                                F.abs(F.col("rj") - extent[3]), F.abs(F.col("rj") - extent[4])))).first()[0]
+        if covering is None:
+            break
+        final = level >= covering
+        offsets = F.sequence(F.lit(-level), F.lit(level))
+        probe = (pending.withColumn("a", F.explode(offsets)).withColumn("b", F.explode(offsets))
+                 .select("request_id", "latitude", "longitude", "ri", "rj",
+                         (F.col("ri") + F.col("a")).alias("ci"), (F.col("rj") + F.col("b")).alias("cj")))
+        cand = probe.join(cells, ["ci", "cj"]).select(
+            "request_id", "latitude", "longitude", "ri", "rj", "station",
+            great_circle_km(F.col("s_lat"), F.col("s_lon"), F.col("latitude"), F.col("longitude"), radius_km)
+            .alias("distance_km"))
+        w = Window.partitionBy("request_id").orderBy(F.col("distance_km").asc(), F.col("station").asc())
+        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
+        # Lower bound on the distance from the request to any station outside its block.
+        lat_lo = (F.col("ri") - level) * cell_degrees
+        lat_hi = (F.col("ri") + level + 1) * cell_degrees
+        lon_lo = (F.col("rj") - level) * cell_degrees
+        lon_hi = (F.col("rj") + level + 1) * cell_degrees
+        lat_margin = F.least(F.col("latitude") - lat_lo, lat_hi - F.col("latitude"))
+        lon_margin = F.least(F.col("longitude") - lon_lo, lon_hi - F.col("longitude"))
+        cos_min = F.cos(F.radians(F.least(F.greatest(F.abs(lat_lo), F.abs(lat_hi)), F.lit(90.0))))
+        bound = F.least(F.lit(radius_km) * F.radians(lat_margin),
+                        F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), cos_min * F.sin(F.radians(lon_margin) / 2))))
+        verdict = (top.groupBy("request_id").agg(F.count(F.lit(1)).alias("found"),
+                                                  F.max("distance_km").alias("kth"), F.first(bound).alias("bound"))
+                   .withColumn("ok", F.lit(final) | ((F.col("found") >= need) & (F.col("kth") < F.col("bound")))))
+        top = top.join(verdict, "request_id").cache()
+        settled.append(top.where("ok").select("request_id", F.col("rank").cast("int"), "station", "distance_km")
+                       .checkpoint())
+        open_ids = top.where(~F.col("ok")).select("request_id").distinct()
+        no_candidates = pending.join(top.select("request_id").distinct(), "request_id", "left_anti")
+        pending = (pending.join(open_ids, "request_id", "left_semi").unionByName(no_candidates)).checkpoint()
+        top.unpersist()
+        if final or pending.isEmpty():
+            break
+        level *= 2
+    cells.unpersist()
+    out = settled[0] if settled else empty
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _distance_sql(lat: str, lon: str, plat: str, plon: str) -> str:

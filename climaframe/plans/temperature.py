@@ -187,3 +187,7 @@ def region_station_list(spark: SparkSession, tables: str) -> DataFrame:
 
 def station_coordinates(spark: SparkSession, tables: str) -> DataFrame:
     return selection.station_coordinates(t.stations(spark, tables))
+
+
+def approx_annual_temperature_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    return extremes.annual_percentiles_approx(t.temperature_readings(spark, tables))
