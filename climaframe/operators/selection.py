@@ -66,6 +66,17 @@ def station_coordinates(stations: DataFrame) -> DataFrame:
                       .cast("double").alias("latitude"), F.col("lon_lo").alias("longitude"))
 
 
+def order_result(df: DataFrame, by: list[str]) -> DataFrame:
+    """A global sort on ``by`` descending, then every other column ascending, so ties have a fixed order."""
+    rest = [c for c in df.columns if c not in by]
+    return df.orderBy(*[F.col(c).desc() for c in by], *[F.col(c).asc() for c in rest])
+
+
+def top_rows(df: DataFrame, by: list[str], n: int = 20) -> DataFrame:
+    """The first n rows of ``order_result``; planned as a top-k that keeps n rows per task."""
+    return order_result(df, by).limit(n)
+
+
 # DuckDB statements of what each operator returns over the raw tables (used as test oracles).
 READINGS_WITH_CALENDAR_SQL = """
 SELECT station, date, time, value, quality, year(date)::INTEGER AS year, month(date)::INTEGER AS month
@@ -96,3 +107,4 @@ REGION_STATION_LIST_SQL = "SELECT station, min(name) AS name FROM region_station
 STATION_COORDINATES_SQL = """
 SELECT DISTINCT station, latitude, longitude FROM stations
 """
+
