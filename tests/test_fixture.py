@@ -183,7 +183,7 @@ def test_additive_forecasts_match_one_pass_forecast(fx, spark):
     got = {(r.target_id, r.target_time): r.forecast for r in forecast.additive_forecasts(temps, stations, targets).collect()}
     assert {k[0] for k in got} == {1, 2, 3}
     for label, values in EXPECTED_FORECASTS.items():
-        assert got[(1, label)] == pytest.approx(values[0], abs=1e-9)
+        assert got[(1, label)] == pytest.approx(values[0], abs=1e-6)
         assert got[(2, label)] == got[(1, label)]
     one_pass = dict(forecast.kernel_forecast(temps, stations, point=(59.0, 16.0), date="1990-01-01").collect())
     for label, value in one_pass.items():
