@@ -170,3 +170,8 @@ SELECT (row_number() OVER (ORDER BY round(avg_temp, 9) DESC, year, month, statio
        year, month, station, avg_temp
 FROM ({STATION_MONTHLY_MEAN_TEMPERATURE_SQL}) ORDER BY position LIMIT 20
 """
+
+DAILY_STATION_TEMPERATURE_ALL_YEARS_SQL = """
+SELECT station, date, min(value) AS min_temp, max(value) AS max_temp, (min(value) + max(value)) / 2 AS avg_temp
+FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2
+"""

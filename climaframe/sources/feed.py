@@ -163,3 +163,22 @@ FROM c JOIN (SELECT file, count(DISTINCT received_at) AS n_deliveries, min(recei
              FROM reading_lines GROUP BY file) d ON c.file = d.file
 GROUP BY c.file
 """
+
+STREAM_FEED_INGEST_RESTARTABLE_SQL = _FEED_CTE + """
+SELECT kind AS feed, file, line_no, f_station AS station, f_date::DATE AS date, f_time AS time,
+       f_value::DOUBLE AS value, f_quality AS quality, received_at
+FROM c WHERE reason IS NULL
+"""
+
+MERGE_FEED_INTO_TEMPERATURE_ARCHIVE_SQL = _FEED_CTE + """,
+fresh AS (SELECT f_station AS station, f_date::DATE AS date, f_time AS time, f_value::DOUBLE AS value,
+                 f_quality AS quality, min(received_at) AS received_at
+          FROM c WHERE reason IS NULL AND kind = 'temperature' GROUP BY 1, 2, 3, 4, 5)
+SELECT station, date, time, value, quality, received_at FROM temperature_readings
+UNION ALL
+SELECT * FROM fresh f WHERE NOT EXISTS (
+  SELECT 1 FROM temperature_readings a
+  WHERE a.station IS NOT DISTINCT FROM f.station AND a.date IS NOT DISTINCT FROM f.date
+    AND a.time IS NOT DISTINCT FROM f.time AND a.value IS NOT DISTINCT FROM f.value
+    AND a.quality IS NOT DISTINCT FROM f.quality)
+"""
