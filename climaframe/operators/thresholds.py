@@ -57,11 +57,13 @@ def monthly_stations_above(temps: DataFrame, threshold: float = DEFAULT_THRESHOL
 
 
 def approx_monthly_stations_above(temps: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                                  years: tuple[int, int] = DEFAULT_YEARS, rsd: float = 0.02) -> DataFrame:
+                                  years: tuple[int, int] = DEFAULT_YEARS, rsd: float = 0.005) -> DataFrame:
     """year, month, n_stations_est: HyperLogLog++ estimate of the distinct stations, in one pass.
 
-    The sketch state per month is a few kilobytes whatever the number of stations and merges across map tasks,
-    so no per-station row is shuffled. HyperLogLog++ counts small cardinalities exactly (sparse encoding).
+    The sketch state per month is fixed (2^16 six-bit registers at the default ``rsd``, about 48 KB) whatever the
+    number of stations, and sketches merge across map tasks, so no per-station row is shuffled. The default
+    ``rsd`` keeps large counts within a few percent and, through linear counting, small counts within one; at
+    ``rsd=0.02`` (4,096 registers) counts near 100 can be off by several.
     """
     return (_warm(temps, threshold, years).groupBy("year", "month")
             .agg(F.approx_count_distinct("station", rsd).alias("n_stations_est")))
