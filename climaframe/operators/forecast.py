@@ -159,13 +159,23 @@ class ReadingSummaries:
 
 
 def summarise_readings(temps: DataFrame, coords: DataFrame, last_date: Column | None = None) -> ReadingSummaries:
-    """Aggregate non-null readings into the three summaries (checking that every station is registered)."""
+    """Aggregate non-null readings into the three summaries (checking that every station is registered).
+
+    Both keyed summaries come from one scan: a grouping-sets aggregation emits (station, date) and
+    (seconds, date) totals together, and the per-day totals are derived from the station-day ones. The result is
+    checkpointed to the shared folder: every forecast term reads it, none rescans the readings, and a lost
+    executor does not send the job back to the readings.
+    """
+    enable_checkpoints(temps.sparkSession)
     r = temps.where(F.col("value").isNotNull())
     if last_date is not None:
         r = r.where(F.col("date") < last_date)
     r = r.select("station", "date", seconds_of_day("time").alias("seconds"), "value")
-    by_second_day = r.groupBy("seconds", "date").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"))
-    station_day = r.groupBy("station", "date").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"))
+    both = (r.groupingSets([["station", "date"], ["seconds", "date"]], "station", "seconds", "date")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"),
+                 F.grouping("station").alias("by_seconds"))).checkpoint()
+    by_second_day = both.where(F.col("by_seconds") == 1).select("seconds", "date", "n", "sv")
+    station_day = both.where(F.col("by_seconds") == 0).select("station", "date", "n", "sv")
     known = coords.select("station", F.lit(True).alias("known"))
     checked = (station_day.join(known, "station", "left")
                .select("station", "date", "n", "sv", _require_registered("known").alias("known")))
