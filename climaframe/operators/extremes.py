@@ -70,23 +70,20 @@ def annual_min_ties(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) ->
 def annual_extremes_dense(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     """year, max_value, max_station, min_value, min_station for every year of the range.
 
-    The station is that of the earliest reading (date, time text, station) at the extreme. Years are generated
-    with ``spark.range``, so an empty year is present with nulls.
+    The station is that of the earliest reading (date, time text, station) at the extreme. Both extremes come
+    from one aggregation over one scan: the least (-value, date, time, station) gives the maximum with its
+    earliest reading, the least (value, date, time, station) the minimum. Years are generated with
+    ``spark.range``, so an empty year is present with nulls.
     """
     r = _year_values(temps, years)
-    tiebreak = [F.col("date").asc(), F.col("time").asc(), F.col("station").asc()]
-    hi = (r.withColumn("n", F.row_number().over(Window.partitionBy("year").orderBy(F.col("value").desc(),
-                                                                                   *tiebreak)))
-          .where(F.col("n") == 1).select("year", F.col("value").alias("max_value"),
-                                          F.col("station").alias("max_station")))
-    lo = (r.withColumn("n", F.row_number().over(Window.partitionBy("year").orderBy(F.col("value").asc(),
-                                                                                   *tiebreak)))
-          .where(F.col("n") == 1).select("year", F.col("value").alias("min_value"),
-                                          F.col("station").alias("min_station")))
+    best = r.groupBy("year").agg(
+        F.min(F.struct((-F.col("value")).alias("neg"), "date", "time", "station")).alias("hi"),
+        F.min(F.struct("value", "date", "time", "station")).alias("lo"))
     all_years = temps.sparkSession.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
-    # Both sides hold at most one row per year of the range, a bound known before the job runs.
-    return (all_years.join(F.broadcast(hi), "year", "left").join(F.broadcast(lo), "year", "left")
-            .select("year", "max_value", "max_station", "min_value", "min_station"))
+    # At most one row per year of the range, a bound known before the job runs.
+    return (all_years.join(F.broadcast(best), "year", "left")
+            .select("year", (-F.col("hi.neg")).alias("max_value"), F.col("hi.station").alias("max_station"),
+                    F.col("lo.value").alias("min_value"), F.col("lo.station").alias("min_station")))
 
 
 def annual_percentiles_approx(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEARS,
