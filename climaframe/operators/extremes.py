@@ -123,6 +123,13 @@ def station_record_high_readings(temps: DataFrame) -> DataFrame:
             .where(F.col("r") == 1).select("station", "date", "time", "value", "quality"))
 
 
+def station_record_low_readings(temps: DataFrame) -> DataFrame:
+    """Every reading row equal to its station's all-time minimum: station, date, time, value, quality."""
+    w = Window.partitionBy("station").orderBy(F.col("value").asc())
+    return (temps.where(F.col("value").isNotNull()).withColumn("r", F.rank().over(w))
+            .where(F.col("r") == 1).select("station", "date", "time", "value", "quality"))
+
+
 def annual_max_daily_precipitation(precip: DataFrame) -> DataFrame:
     """year, station, date, precip: each year's largest daily total (exact decimal sum of a station's day).
 
@@ -204,3 +211,9 @@ SELECT year(date)::INTEGER AS year, first(station ORDER BY total DESC, station D
        first(date ORDER BY total DESC, station DESC, date ASC) AS date, max(total)::DOUBLE AS precip
 FROM d GROUP BY 1
 """
+
+STATION_RECORD_LOW_READINGS_SQL = """
+SELECT t.station, t.date, t.time, t.value, t.quality FROM temperature_readings t
+JOIN (SELECT station, min(value) AS m FROM temperature_readings GROUP BY station) x
+  ON t.station = x.station AND t.value = x.m
+"""

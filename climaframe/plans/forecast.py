@@ -67,3 +67,9 @@ def kernel_forecast_backtest(spark: SparkSession, tables: str, years: tuple[int,
 def kernel_bandwidth_search(spark: SparkSession, tables: str, years: tuple[int, int] | None = None) -> DataFrame:
     """Forecast errors of every bandwidth combination of the default grid, ranked by root-mean-square error."""
     return evaluation.bandwidth_search(t.temperature_readings(spark, tables), t.stations(spark, tables), years)
+
+
+def kernel_forecast_backtest_summary(spark: SparkSession, tables: str,
+                                     years: tuple[int, int] | None = None) -> DataFrame:
+    """Per station: number of scored forecasts, mean absolute error, root-mean-square error and bias."""
+    return evaluation.backtest_summary(kernel_forecast_backtest(spark, tables, years))

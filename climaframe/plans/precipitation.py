@@ -53,3 +53,8 @@ def region_annual_precipitation_ranking(spark: SparkSession, tables: str) -> Dat
 def region_daily_precipitation_extremes(spark: SparkSession, tables: str) -> DataFrame:
     return precipitation.region_daily_precipitation_extremes(t.precipitation_readings(spark, tables),
                                                              t.region_stations(spark, tables))
+
+
+def region_monthly_precipitation_anomaly(spark: SparkSession, tables: str) -> DataFrame:
+    return precipitation.region_monthly_precipitation_anomaly(t.precipitation_readings(spark, tables),
+                                                              t.region_stations(spark, tables))

@@ -191,3 +191,7 @@ def station_coordinates(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_annual_temperature_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     return extremes.annual_percentiles_approx(t.temperature_readings(spark, tables))
+
+
+def station_record_low_readings(spark: SparkSession, tables: str) -> DataFrame:
+    return extremes.station_record_low_readings(t.temperature_readings(spark, tables))

@@ -214,3 +214,18 @@ def test_compaction_is_stable_and_partitioned_archive_prunes(spark, tables, scra
     with contextlib.redirect_stdout(buf):
         stored.where("year BETWEEN 1950 AND 1960").explain("formatted")
     assert "PartitionFilters" in buf.getvalue() and "year" in buf.getvalue()
+
+
+def test_backtest_summary_aggregates_the_backtest(spark, tables):
+    rows = forecast_plans.kernel_forecast_backtest(spark, tables).collect()
+    summary = {r.station: r for r in forecast_plans.kernel_forecast_backtest_summary(spark, tables).collect()}
+    by_station = {}
+    for r in rows:
+        by_station.setdefault(r.station, []).append(r.error)
+    assert set(summary) == set(by_station)
+    for station, errors in by_station.items():
+        s = summary[station]
+        assert s.n == len(errors)
+        assert s.mae == pytest.approx(sum(abs(e) for e in errors) / len(errors))
+        assert s.rmse == pytest.approx(math.sqrt(sum(e * e for e in errors) / len(errors)))
+        assert s.bias == pytest.approx(sum(errors) / len(errors))
