@@ -12,6 +12,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from climaframe import __version__
+
 # Settings a batch job over the reading archives wants: adaptive execution re-plans joins from measured sizes,
 # coalesces small shuffle partitions and splits skewed ones (one station holds a large share of the rows).
 RECOMMENDED_CONF = {
@@ -77,6 +79,7 @@ def enable_checkpoints(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs: stream progress and result tables live here, so a rerun
-    over the same inputs resumes instead of starting again, and different inputs never share state."""
-    digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:12]
+    over the same inputs resumes instead of starting again, and different inputs never share state. The library
+    version is part of the name, so a release that changes a job's state starts that state afresh."""
+    digest = hashlib.sha1("\n".join([__version__, *inputs]).encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/jobs/{job}-{digest}"
