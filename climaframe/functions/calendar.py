@@ -17,6 +17,15 @@ def year_range(first_year: int, last_year: int, column: str = "date") -> Column:
     return F.col(column).between(F.lit(datetime.date(first_year, 1, 1)), F.lit(datetime.date(last_year, 12, 31)))
 
 
+def restrict_years(df: DataFrame, first_year: int, last_year: int, column: str = "date") -> DataFrame:
+    """Rows dated within the year range. When the table carries a ``year`` column (an archive partitioned by
+    year), that column is filtered too, so whole partitions outside the range are never listed or read."""
+    cond = year_range(first_year, last_year, column)
+    if "year" in df.columns:
+        cond = cond & F.col("year").between(first_year, last_year)
+    return df.where(cond)
+
+
 def year_of(column: str = "date") -> Column:
     return F.year(column).cast("int")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaframe.functions.calendar import month_of, year_of, year_range
+from climaframe.functions.calendar import month_of, restrict_years, year_of
 from climaframe.operators.selection import in_region
 
 MONTHLY_YEARS = (1960, 2014)
@@ -25,7 +25,7 @@ def daily_temperature(temps: DataFrame, years: tuple[int, int] | None = (1960, 2
     """
     r = temps.where(F.col("value").isNotNull())
     if years is not None:
-        r = r.where(year_range(*years))
+        r = restrict_years(r, *years)
     daily = r.groupBy("station", "date").agg(F.min("value").alias("min_temp"), F.max("value").alias("max_temp"))
     return daily.withColumn("avg_temp", (F.col("min_temp") + F.col("max_temp")) / 2)
 

@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaframe.functions.calendar import year_of, year_range
+from climaframe.functions.calendar import restrict_years, year_of
 from climaframe.functions.exact import as_double, exact_sum
 
 DEFAULT_YEARS = (1950, 2014)
 
 
 def _year_values(temps: DataFrame, years: tuple[int, int]) -> DataFrame:
-    return (temps.where(year_range(*years) & F.col("value").isNotNull())
+    return (restrict_years(temps, *years).where(F.col("value").isNotNull())
             .select(year_of().alias("year"), "station", "value", "date", "time"))
 
 

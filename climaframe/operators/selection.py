@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climaframe.functions.calendar import month_of, year_of, year_range
+from climaframe.functions.calendar import month_of, restrict_years, year_of
 
 READING_COLUMNS = ["station", "date", "time", "value", "quality"]
 
@@ -25,7 +25,7 @@ def with_calendar(readings: DataFrame) -> DataFrame:
 
 def filter_years(readings: DataFrame, years: tuple[int, int] = (1950, 2014)) -> DataFrame:
     """Readings dated within the year range, both ends included; null values are kept."""
-    return readings.where(year_range(*years)).select(*READING_COLUMNS)
+    return restrict_years(readings, *years).select(*READING_COLUMNS)
 
 
 def filter_before(readings: DataFrame, date: datetime.date | str = "2013-06-04") -> DataFrame:

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaframe.functions.calendar import month_of, year_of, year_range
+from climaframe.functions.calendar import month_of, restrict_years, year_of
 from climaframe.functions.exact import as_double, exact_literal, exact_sum
 from climaframe.operators.extremes import station_max_temperature
 
@@ -29,7 +29,7 @@ def readings_above(temps: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
 
 
 def _warm(temps: DataFrame, threshold: float, years: tuple[int, int]) -> DataFrame:
-    return (temps.where(year_range(*years) & (F.col("value") > F.lit(float(threshold))))
+    return (restrict_years(temps, *years).where(F.col("value") > F.lit(float(threshold)))
             .select(year_of().alias("year"), month_of().alias("month"), "station"))
 
 

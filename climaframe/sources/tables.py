@@ -54,3 +54,12 @@ def reading_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_requests")
+
+
+def year_partitioned_readings(spark: SparkSession, path: str) -> DataFrame:
+    """A reading archive stored partitioned by year (one ``year=...`` folder per year), with its ``year`` column.
+
+    Operators that restrict years filter this column as well as the date, so only the folders of the years asked
+    for are listed and read.
+    """
+    return spark.read.schema(READING_SCHEMA + ", year int").parquet(path)

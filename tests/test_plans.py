@@ -69,3 +69,18 @@ def test_forecast_is_one_pass_without_pairs(spark, tables):
 def test_region_list_is_broadcast_after_measuring(spark, tables):
     text = plan(temperature.region_monthly_temperature_anomaly(spark, tables))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_year_partitioned_archive_reads_only_its_years(spark, tables, scratch):
+    import os
+
+    from climaframe.operators import thresholds
+    from climaframe.sources import tables as t
+    path = os.path.join(scratch, "by_year")
+    archive.archive_readings_by_year(spark, tables, output=path)
+    stored = t.year_partitioned_readings(spark, path)
+    counts = thresholds.monthly_count_above(stored)
+    text = plan(counts)
+    assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
+    expected = thresholds.monthly_count_above(t.temperature_readings(spark, tables))
+    assert sorted(counts.collect()) == sorted(expected.collect())
