@@ -215,14 +215,15 @@ def _dense_cumulative(sparse: DataFrame, key: str, n_segs: int) -> DataFrame:
 def additive_terms(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours: list[int] | None = None,
                    distance_bws: list[float] = (100.0,), day_bws: list[float] = (3.0,),
                    time_bws: list[float] = (10800.0,), radius_km: float = EARTH_RADIUS_KM,
-                   swap_axes: bool = False) -> DataFrame:
+                   swap_axes: bool = False, summaries: ReadingSummaries | None = None) -> DataFrame:
     """The three kernel terms of the summed-kernel forecast, for several bandwidths of each kernel at once.
 
     Targets are (target_id, latitude, longitude, target_date). Returns one row per target with an earlier reading
     and target time: target_id, target_time, and for bandwidth i of a kernel the numerator and denominator sums
     ``num_d{i}``/``den_d{i}`` (distance), ``num_day{i}``/``den_day{i}`` (day) and ``num_t{i}``/``den_t{i}``
     (time of day). A forecast is (num_d + num_day + num_t) / (den_d + den_day + den_t) for one choice per kernel,
-    so every combination of bandwidths is available without another pass.
+    so every combination of bandwidths is available without another pass. ``summaries`` from
+    ``summarise_readings`` may be passed in to reuse them across calls (they must cover the targets' dates).
     """
     hours = hours or target_hours()
     spark = temps.sparkSession
@@ -232,8 +233,13 @@ def additive_terms(temps: DataFrame, stations: DataFrame, targets: DataFrame, ho
     if n_segs == 0:
         segs.unpersist()
         return spark.createDataFrame([], "target_id long, target_time string")
-    last = segs.agg(F.max("target_date")).first()[0]
-    s = summarise_readings(temps, coords, F.lit(last))
+    last = F.lit(segs.agg(F.max("target_date")).first()[0])
+    if summaries is None:
+        summaries = summarise_readings(temps, coords, last)
+    # Days on or after the last target date are never "before" a target; they must not fall into a segment.
+    s = ReadingSummaries(summaries.by_station_day.where(F.col("date") < last),
+                         summaries.by_day.where(F.col("date") < last),
+                         summaries.by_second_day.where(F.col("date") < last))
 
     # Distance term: per target, sum over stations of kd(station, point) times the station's totals before D.
     station_seg = (_assign_segment(s.by_station_day, segs).groupBy("station", "seg")
@@ -312,14 +318,19 @@ def additive_forecasts(temps: DataFrame, stations: DataFrame, targets: DataFrame
 
 
 def request_forecasts(temps: DataFrame, stations: DataFrame, requests: DataFrame, hours: list[int] | None = None,
-                      bandwidths: Bandwidths = DEFAULT_BANDWIDTHS) -> DataFrame:
+                      bandwidths: Bandwidths = DEFAULT_BANDWIDTHS,
+                      summaries: ReadingSummaries | None = None) -> DataFrame:
     """request_id, target_time, forecast for every forecast request (its own point and day).
 
     Requests repeating a point and day are forecast once and share the result.
     """
     points = (requests.select("latitude", "longitude", "target_date").distinct()
               .withColumn("target_id", F.xxhash64("latitude", "longitude", "target_date")))
-    fc = additive_forecasts(temps, stations, points, hours, bandwidths)
+    terms = additive_terms(temps, stations, points, hours, [bandwidths.distance_km], [bandwidths.days],
+                           [bandwidths.seconds], summaries=summaries)
+    if "num_d0" not in terms.columns:
+        return requests.sparkSession.createDataFrame([], "request_id long, target_time string, forecast double")
+    fc = terms.select("target_id", "target_time", combine_terms(terms).alias("forecast"))
     ids = requests.join(points, ["latitude", "longitude", "target_date"]).select("request_id", "target_id")
     return ids.join(fc, "target_id").select("request_id", "target_time", "forecast")
 
