@@ -47,8 +47,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,28 +61,33 @@ def shared_root(spark: SparkSession) -> str:
     A local session without the setting gets a fresh temporary folder (set once per session); a cluster session
     without it is refused, since a machine-local folder would not survive the loss of that machine.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    holder = spark.sparkContext
-    fallback = getattr(holder, "_climaframe_local_root", None)
-    if fallback:
-        return fallback
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    fallback = tempfile.mkdtemp(prefix="climaframe-")
-    holder._climaframe_local_root = fallback
-    return fallback
+    sc = _context(spark)
+    if sc is not None:
+        conf = sc.getConf().get("spark.checkpoint.dir", None)
+        if conf:
+            return conf.rstrip("/")
+        fallback = getattr(sc, "_climaframe_local_root", None)
+        if fallback:
+            return fallback
+        if sc.master.startswith("local"):
+            fallback = tempfile.mkdtemp(prefix="climaframe-")
+            sc._climaframe_local_root = fallback
+            return fallback
+    raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
 
 
 def enable_checkpoints(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write under the shared folder; returns the folder."""
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        return shared_root(spark)
     current = sc.getCheckpointDir()
     if current:
         return current
-    root = shared_root(spark)
-    sc.setCheckpointDir(f"{root}/checkpoints")
+    sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
     return sc.getCheckpointDir()
 
 
