@@ -6,16 +6,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
-def append_new(df: DataFrame, path: str, key: list[str]) -> None:
-    """Append the rows of ``df`` whose key is not yet in the table at ``path`` (creating it if absent).
+def unseen_rows(df: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not yet in the table at ``path`` (all rows when there is no table yet).
 
-    Rerunning with the same input appends nothing. The existing table contributes only its key columns, and the
-    anti join is planned by Spark like any other (broadcast when the key set is measured small).
+    The stored table is only probed: it is semi-joined to the keys of ``df``, and ``df`` is then anti-joined to
+    the keys found. The growing table is never the build side of a join, and only its key columns are read.
     """
     spark = df.sparkSession
     try:
-        present = spark.read.parquet(path).select(*key).distinct()
+        stored = spark.read.parquet(path).select(*key)
     except AnalysisException:
-        df.write.mode("errorifexists").parquet(path)
-        return
-    df.join(present, key, "left_anti").write.mode("append").parquet(path)
+        return df
+    found = stored.join(df.select(*key).distinct(), key, "left_semi").distinct()
+    return df.join(found, key, "left_anti")
+
+
+def append_new(df: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows of ``df`` whose key is not yet in the table at ``path`` (creating it if absent).
+
+    Rerunning with the same input appends nothing.
+    """
+    unseen_rows(df, path, key).write.mode("append").parquet(path)
