@@ -26,6 +26,7 @@ import datetime
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -163,17 +164,16 @@ def summarise_readings(temps: DataFrame, coords: DataFrame, last_date: Column |
 
     Both keyed summaries come from one scan: a grouping-sets aggregation emits (station, date) and
     (seconds, date) totals together, and the per-day totals are derived from the station-day ones. The result is
-    checkpointed to the shared folder: every forecast term reads it, none rescans the readings, and a lost
-    executor does not send the job back to the readings.
+    persisted (memory, then disk) for the job: every forecast term reads it and none rescans the readings; a lost
+    block is recomputed from its short lineage (one scan and one aggregation).
     """
-    enable_checkpoints(temps.sparkSession)
     r = temps.where(F.col("value").isNotNull())
     if last_date is not None:
         r = r.where(F.col("date") < last_date)
     r = r.select("station", "date", seconds_of_day("time").alias("seconds"), "value")
     both = (r.groupingSets([["station", "date"], ["seconds", "date"]], "station", "seconds", "date")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sv"),
-                 F.grouping("station").alias("by_seconds"))).checkpoint()
+                 F.grouping("station").alias("by_seconds"))).persist(StorageLevel.MEMORY_AND_DISK)
     by_second_day = both.where(F.col("by_seconds") == 1).select("seconds", "date", "n", "sv")
     station_day = both.where(F.col("by_seconds") == 0).select("station", "date", "n", "sv")
     known = coords.select("station", F.lit(True).alias("known"))
@@ -358,39 +358,40 @@ def forecast_grid(temps: DataFrame, stations: DataFrame, date=DEFAULT_DATE,
 
 
 def nearest_stations(requests: DataFrame, stations: DataFrame, k: int = 5, radius_km: float = EARTH_RADIUS_KM,
-                     cell_degrees: float = 0.5) -> DataFrame:
+                     cell_degrees: float = 0.5, first_level: int = 2) -> DataFrame:
     """request_id, rank, station, distance_km: the k registered stations closest to each request's point.
 
     Exact search without pairing every request with every station. Stations are bucketed into cells of
-    ``cell_degrees``; a request first looks at the (2L+1) x (2L+1) cells around its own, L = 1. Its top k there are
-    final when there are k of them and the k-th is strictly closer than any point outside the block can be (a
-    lower bound from the block's latitude and longitude margins). Requests not yet settled look again with L
-    doubled; once the block covers every occupied cell, all stations are candidates and every request settles.
-    Equal distances are ordered by station id.
+    ``cell_degrees``; a request looks at the (2L+1) x (2L+1) cells around its own, starting at L =
+    ``first_level``. Its top k there are final when there are k of them and the k-th is strictly closer than any
+    point outside the block can be (a lower bound from the block's latitude and longitude margins). Requests not
+    yet settled look again with L doubled; once the block covers every occupied cell, all stations are candidates
+    and every request settles. Equal distances are ordered by station id. Each level is checkpointed once to
+    the shared folder, which keeps lineage short across levels.
     """
     spark = requests.sparkSession
     enable_checkpoints(spark)
     coords = station_coordinates(stations)
     cells = coords.select("station", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"),
                           F.floor(F.col("latitude") / cell_degrees).cast("int").alias("ci"),
-                          F.floor(F.col("longitude") / cell_degrees).cast("int").alias("cj")).cache()
-    extent = cells.agg(F.count(F.lit(1)).alias("n"), F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).first()
+                          F.floor(F.col("longitude") / cell_degrees).cast("int").alias("cj")).checkpoint()
+    pending = requests.select("request_id", "latitude", "longitude",
+                              F.floor(F.col("latitude") / cell_degrees).cast("int").alias("ri"),
+                              F.floor(F.col("longitude") / cell_degrees).cast("int").alias("rj")).checkpoint()
+    extent = cells.agg(F.count(F.lit(1)), F.min("ci"), F.max("ci"), F.min("cj"), F.max("cj")).first()
     n_stations = extent[0]
     empty = spark.createDataFrame([], "request_id long, rank int, station string, distance_km double")
     if n_stations == 0:
         return empty
-    pending = requests.select("request_id", "latitude", "longitude",
-                              F.floor(F.col("latitude") / cell_degrees).cast("int").alias("ri"),
-                              F.floor(F.col("longitude") / cell_degrees).cast("int").alias("rj"))
+    # The level at which the block around every request reaches every occupied cell.
+    covering = pending.agg(F.max(F.greatest(F.abs(F.col("ri") - extent[1]), F.abs(F.col("ri") - extent[2]),
+                                            F.abs(F.col("rj") - extent[3]), F.abs(F.col("rj") - extent[4])))).first()[0]
+    if covering is None:
+        return empty
     need = min(k, n_stations)
     settled = []
-    level = 1
+    level = max(1, min(first_level, covering))
     while True:
-        # Covering level: the block around any request reaches every occupied cell.
-        covering = pending.agg(F.max(F.greatest(F.abs(F.col("ri") - extent[1]), F.abs(F.col("ri") - extent[2]),
-                                                F.abs(F.col("rj") - extent[3]), F.abs(F.col("rj") - extent[4])))).first()[0]
-        if covering is None:
-            break
         final = level >= covering
         offsets = F.sequence(F.lit(-level), F.lit(level))
         probe = (pending.withColumn("a", F.explode(offsets)).withColumn("b", F.explode(offsets))
@@ -414,19 +415,17 @@ def nearest_stations(requests: DataFrame, stations: DataFrame, k: int = 5, radiu
                         F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), cos_min * F.sin(F.radians(lon_margin) / 2))))
         verdict = (top.groupBy("request_id").agg(F.count(F.lit(1)).alias("found"),
                                                   F.max("distance_km").alias("kth"), F.first(bound).alias("bound"))
-                   .withColumn("ok", F.lit(final) | ((F.col("found") >= need) & (F.col("kth") < F.col("bound")))))
-        top = top.join(verdict, "request_id").cache()
-        settled.append(top.where("ok").select("request_id", F.col("rank").cast("int"), "station", "distance_km")
-                       .checkpoint())
-        open_ids = top.where(~F.col("ok")).select("request_id").distinct()
-        no_candidates = pending.join(top.select("request_id").distinct(), "request_id", "left_anti")
-        pending = (pending.join(open_ids, "request_id", "left_semi").unionByName(no_candidates)).checkpoint()
-        top.unpersist()
+                   .select("request_id", (F.lit(final) | ((F.col("found") >= need) & (F.col("kth") < F.col("bound"))))
+                           .alias("ok")))
+        # One row per pending request: its verdict (false when no candidate was found at this level).
+        status = pending.join(verdict, "request_id", "left").fillna(False, subset=["ok"]).checkpoint()
+        settled.append(top.join(status.where("ok").select("request_id"), "request_id", "left_semi")
+                       .select("request_id", F.col("rank").cast("int"), "station", "distance_km"))
+        pending = status.where(~F.col("ok")).drop("ok")
         if final or pending.isEmpty():
             break
-        level *= 2
-    cells.unpersist()
-    out = settled[0] if settled else empty
+        level = min(level * 2, covering)
+    out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
