@@ -229,3 +229,33 @@ def test_backtest_summary_aggregates_the_backtest(spark, tables):
         assert s.mae == pytest.approx(sum(abs(e) for e in errors) / len(errors))
         assert s.rmse == pytest.approx(math.sqrt(sum(e * e for e in errors) / len(errors)))
         assert s.bias == pytest.approx(sum(errors) / len(errors))
+
+
+def test_registry_and_region_text_round_trip(spark, tables, scratch):
+    stations = t.stations(spark, tables).select("station", "name", "height", "latitude", "longitude").distinct()
+    path = os.path.join(scratch, "stations")
+    # Fields 1 and 2 are filler in the text form; the name may hold quotes, which the reader keeps as text.
+    stations.select(F.concat_ws(";", "station", F.regexp_replace("name", ";", ","), F.lit("x"),
+                                F.col("latitude").cast("string"), F.col("longitude").cast("string"))).write.text(path)
+    back = text.read_stations(spark, path)
+    assert sorted(back.collect()) == sorted(stations.select("station", "latitude", "longitude").collect())
+    region = t.region_stations(spark, tables)
+    rpath = os.path.join(scratch, "region")
+    region.select(F.concat_ws(";", "station", "name")).write.text(rpath)
+    assert sorted(text.read_region_stations(spark, rpath).collect()) == sorted(region.collect())
+
+
+def test_sorted_result_folder_reads_back_in_order(spark, tables, scratch):
+    from climaframe.sources.sinks import write_result
+    out = os.path.join(scratch, "counts")
+    counts = temperature.monthly_warm_reading_counts(spark, tables, output=out)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    lines = []
+    for name in parts:
+        with open(os.path.join(out, name)) as f:
+            lines += [line.rstrip("\n").split(";") for line in f if not line.startswith("year")]
+    got = [(int(y), int(m), int(n)) for y, m, n in lines]
+    assert got == sorted(got, key=lambda r: (-r[2], r[0], r[1]))
+    assert sorted(got) == sorted(tuple(r) for r in counts.collect())
+    with pytest.raises(Exception):
+        write_result(counts, out)  # an existing result folder is never overwritten by default
