@@ -139,6 +139,27 @@ def kernel_forecast(temps: DataFrame, stations: DataFrame, point: tuple[float, f
     return out.withColumnRenamed("n", "n_readings")
 
 
+def kernel_forecast_sum(temps: DataFrame, stations: DataFrame, point: tuple[float, float] = DEFAULT_POINT,
+                        date=DEFAULT_DATE, hours: list[int] | None = None,
+                        bandwidths: Bandwidths = DEFAULT_BANDWIDTHS) -> DataFrame:
+    """The forecast with the three kernels added."""
+    return kernel_forecast(temps, stations, point, date, hours, bandwidths, combine="sum")
+
+
+def kernel_forecast_product(temps: DataFrame, stations: DataFrame, point: tuple[float, float] = DEFAULT_POINT,
+                            date=DEFAULT_DATE, hours: list[int] | None = None,
+                            bandwidths: Bandwidths = DEFAULT_BANDWIDTHS) -> DataFrame:
+    """The forecast with the three kernels multiplied; null where every weight underflows to zero."""
+    return kernel_forecast(temps, stations, point, date, hours, bandwidths, combine="product")
+
+
+def kernel_forecast_swapped_axes(temps: DataFrame, stations: DataFrame, point: tuple[float, float] = DEFAULT_POINT,
+                                 date=DEFAULT_DATE, hours: list[int] | None = None,
+                                 bandwidths: Bandwidths = DEFAULT_BANDWIDTHS) -> DataFrame:
+    """The summed forecast with latitude and longitude exchanged in the distance, for both ends."""
+    return kernel_forecast(temps, stations, point, date, hours, bandwidths, combine="sum", swap_axes=True)
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Many targets at once: additive decomposition of the summed kernel.
 

@@ -23,7 +23,7 @@ PRECIPITATION_BAND = (100.0, 200.0)
 READING_COLUMNS = ["station", "date", "time", "value", "quality"]
 
 
-def readings_above(temps: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def filter_above(temps: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Readings strictly above the threshold; null values never pass."""
     return temps.where(F.col("value") > F.lit(float(threshold))).select(*READING_COLUMNS)
 

@@ -24,20 +24,18 @@ def forecast_kernel_weights(spark: SparkSession, tables: str) -> DataFrame:
 def kernel_temperature_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The summed-kernel forecast for 2013-06-04 at 58.4104 N, 15.563 E, every two hours; with ``output``, the
     eleven forecasts are written in time order."""
-    result = forecast.kernel_forecast(t.temperature_readings(spark, tables), t.stations(spark, tables))
+    result = forecast.kernel_forecast_sum(t.temperature_readings(spark, tables), t.stations(spark, tables))
     if output:
         write_result(result, output, [result.target_time.asc()])
     return result
 
 
 def kernel_forecast_product(spark: SparkSession, tables: str) -> DataFrame:
-    return forecast.kernel_forecast(t.temperature_readings(spark, tables), t.stations(spark, tables),
-                                    combine="product")
+    return forecast.kernel_forecast_product(t.temperature_readings(spark, tables), t.stations(spark, tables))
 
 
 def kernel_forecast_swapped_axes(spark: SparkSession, tables: str) -> DataFrame:
-    return forecast.kernel_forecast(t.temperature_readings(spark, tables), t.stations(spark, tables),
-                                    swap_axes=True)
+    return forecast.kernel_forecast_swapped_axes(t.temperature_readings(spark, tables), t.stations(spark, tables))
 
 
 def batch_kernel_forecasts(spark: SparkSession, tables: str) -> DataFrame:

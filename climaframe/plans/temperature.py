@@ -96,7 +96,7 @@ def sql_monthly_warm_station_counts(spark: SparkSession, tables: str) -> DataFra
 
 
 def readings_above_threshold(spark: SparkSession, tables: str) -> DataFrame:
-    return thresholds.readings_above(t.temperature_readings(spark, tables))
+    return thresholds.filter_above(t.temperature_readings(spark, tables))
 
 
 def top_monthly_warm_counts(spark: SparkSession, tables: str) -> DataFrame:
