@@ -117,23 +117,50 @@ def kernel_forecast(temps: DataFrame, stations: DataFrame, point: tuple[float, f
                     sample_fraction: float | None = None, seed: int = 17) -> DataFrame:
     """target_time, forecast: one day's forecast at a point, from one pass over the earlier readings.
 
+    The time kernel is the only one that depends on the target time, and it depends on a reading only through its
+    second of the day. So the readings are first reduced to one row per distinct second of the day, carrying the
+    sums the forecast needs (for added kernels: sum of (kd + kday) * v, of (kd + kday), of v and the count; for
+    multiplied kernels: sum of kd * kday * v and of kd * kday). That reduction is a hash aggregation combined on
+    the map side; the eleven target times are then applied to at most 86,400 rows. Per reading this costs one
+    exponential (the day kernel); the distance kernel is computed once per station.
+
     No earlier reading gives no rows; a total weight of exactly zero (possible with ``combine='product'``) gives a
     null forecast. With ``sample_fraction``, each earlier reading is kept independently with that probability
     (a Bernoulli sample drawn inside each task with a fixed seed) and the forecast is computed from the sample.
     """
+    if combine not in ("sum", "product"):
+        raise ValueError(f"combine must be 'sum' or 'product', not {combine!r}")
     hours = hours or target_hours()
-    f = forecast_features(temps, stations, point, date, radius_km, swap_axes)
+    target = F.lit(_as_date(date))
+    readings = temps.where((F.col("date") < target) & F.col("value").isNotNull())
     if sample_fraction is not None:
-        f = f.sample(withReplacement=False, fraction=float(sample_fraction), seed=seed)
-    sums = []
-    for h in hours:
-        w = _weight(F.col("distance_km"), F.col("day_offset"), F.lit(3600 * h) - F.col("seconds"), bandwidths, combine)
-        sums += [F.sum(w * F.col("value")).alias(f"num_{h}"), F.sum(w).alias(f"den_{h}")]
-    agg = f.agg(F.count(F.lit(1)).alias("n"), *sums)
-    rows = F.explode(F.array(*[F.struct(F.lit(hour_label(h)).alias("target_time"),
-                                        F.when(F.col(f"den_{h}") != 0, F.col(f"num_{h}") / F.col(f"den_{h}"))
-                                        .alias("forecast")) for h in hours]))
-    out = agg.where(F.col("n") > 0).select(rows.alias("r"), "n").select("r.target_time", "r.forecast", "n")
+        readings = readings.sample(withReplacement=False, fraction=float(sample_fraction), seed=seed)
+    kd = station_distances(stations, point, radius_km, swap_axes).select(
+        "station", gaussian(F.col("distance_km"), bandwidths.distance_km).alias("kd"))
+    r = readings.join(kd, "station", "left").select(
+        _require_registered("kd").alias("kd"),
+        gaussian(F.datediff(F.col("date"), target), bandwidths.days).alias("kday"),
+        seconds_of_day("time").alias("seconds"), "value")
+    if combine == "sum":
+        part = (F.col("kd") + F.col("kday"))
+        by_second = r.groupBy("seconds").agg(F.sum(part * F.col("value")).alias("a_v"), F.sum(part).alias("a"),
+                                             F.sum("value").alias("v"), F.count(F.lit(1)).alias("n"))
+    else:
+        part = F.col("kd") * F.col("kday")
+        by_second = r.groupBy("seconds").agg(F.sum(part * F.col("value")).alias("a_v"), F.sum(part).alias("a"),
+                                             F.count(F.lit(1)).alias("n"))
+    times = F.array(*[F.struct(F.lit(hour_label(h)).alias("target_time"), F.lit(3600 * h).alias("ts"))
+                      for h in hours])
+    kt = gaussian(F.col("t.ts") - F.col("seconds"), bandwidths.seconds)
+    if combine == "sum":
+        num, den = F.col("a_v") + kt * F.col("v"), F.col("a") + kt * F.col("n")
+    else:
+        num, den = kt * F.col("a_v"), kt * F.col("a")
+    per_time = (by_second.withColumn("t", F.explode(times))
+                .groupBy(F.col("t.target_time").alias("target_time"))
+                .agg(F.sum(num).alias("num"), F.sum(den).alias("den"), F.sum("n").alias("n")))
+    out = per_time.where(F.col("n") > 0).select(
+        "target_time", F.when(F.col("den") != 0, F.col("num") / F.col("den")).alias("forecast"), "n")
     if sample_fraction is None:
         return out.drop("n")
     return out.withColumnRenamed("n", "n_readings")
