@@ -225,9 +225,11 @@ def summarise_readings(temps: DataFrame, coords: DataFrame, last_date: Column |
     by_second_day = both.where(F.col("by_seconds") == 1).select("seconds", "date", "n", "sv")
     station_day = both.where(F.col("by_seconds") == 0).select("station", "date", "n", "sv")
     known = coords.select("station", F.lit(True).alias("known"))
-    checked = (station_day.join(known, "station", "left")
-               .select("station", "date", "n", "sv", _require_registered("known").alias("known")))
-    by_station_day = checked.drop("known")
+    # The check sits inside a column every forecast term uses, so it cannot be pruned away.
+    message = F.concat(F.lit("reading of unregistered station "), F.col("station"))
+    by_station_day = (station_day.join(known, "station", "left")
+                      .select("station", "date", F.when(F.col("known").isNull(), F.raise_error(message))
+                              .otherwise(F.col("n")).alias("n"), "sv"))
     by_day = by_station_day.groupBy("date").agg(F.sum("n").alias("n"), F.sum("sv").alias("sv"))
     return ReadingSummaries(by_station_day, by_day, by_second_day)
 

@@ -259,3 +259,21 @@ def test_sorted_result_folder_reads_back_in_order(spark, tables, scratch):
     assert sorted(got) == sorted(tuple(r) for r in counts.collect())
     with pytest.raises(Exception):
         write_result(counts, out)  # an existing result folder is never overwritten by default
+
+
+def test_conflicting_registry_positions_fail(spark):
+    made_up = spark.createDataFrame(
+        [("7", "A", 2.0, 58.0, 15.0, datetime.date(1900, 1, 1), None, 1.0),
+         ("7", "A", 2.0, 58.5, 15.0, datetime.date(1900, 1, 1), None, 1.0)], t.SCHEMAS["stations"])
+    from climaframe.operators.selection import station_coordinates
+    with pytest.raises(Exception, match="conflicting"):
+        station_coordinates(made_up).collect()
+
+
+def test_unregistered_station_fails_multi_target_forecasts(spark, tables):
+    temps = t.temperature_readings(spark, tables)
+    made_up = temps.unionByName(spark.createDataFrame(
+        [("123456789", datetime.date(2000, 1, 1), "12:00:00", 1.0, "G", None)], t.READING_SCHEMA))
+    requests = t.forecast_requests(spark, tables)
+    with pytest.raises(Exception, match="unregistered"):
+        forecast.request_forecasts(made_up, t.stations(spark, tables), requests).collect()
