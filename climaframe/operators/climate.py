@@ -113,6 +113,22 @@ def warmest_station_months(temps: DataFrame, n: int = 20, years: tuple[int, int]
             .select("position", "year", "month", "station", "avg_temp").orderBy("position"))
 
 
+def region_daily_temperature_extremes(temps: DataFrame, region: DataFrame,
+                                      years: tuple[int, int] = REGION_YEARS) -> DataFrame:
+    """station, year, hottest_date, max_temp, coldest_date, min_temp for each region station and year.
+
+    Daily extremes come first (one row per station-day), then one aggregation picks the hottest and coldest day
+    of each station-year, the earliest date on ties: the least (-max, date) and the least (min, date).
+    """
+    daily = daily_temperature(in_region(temps, region), years)
+    best = daily.groupBy("station", year_of().alias("year")).agg(
+        F.min(F.struct((-F.col("max_temp")).alias("neg"), "date")).alias("hot"),
+        F.min(F.struct("min_temp", "date")).alias("cold"))
+    return best.select("station", "year", F.col("hot.date").alias("hottest_date"),
+                       (-F.col("hot.neg")).alias("max_temp"), F.col("cold.date").alias("coldest_date"),
+                       F.col("cold.min_temp").alias("min_temp"))
+
+
 _Y6014 = "date BETWEEN DATE '1960-01-01' AND DATE '2014-12-31'"
 _Y5014 = "date BETWEEN DATE '1950-01-01' AND DATE '2014-12-31'"
 
@@ -175,3 +191,11 @@ DAILY_STATION_TEMPERATURE_ALL_YEARS_SQL = """
 SELECT station, date, min(value) AS min_temp, max(value) AS max_temp, (min(value) + max(value)) / 2 AS avg_temp
 FROM temperature_readings WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+REGION_DAILY_TEMPERATURE_EXTREMES_SQL = f"""
+WITH d AS (SELECT station, date, min(value) AS lo, max(value) AS hi FROM temperature_readings
+           WHERE value IS NOT NULL AND {_Y5014} AND station IN (SELECT station FROM region_stations) GROUP BY 1, 2)
+SELECT station, year(date)::INTEGER AS year, first(date ORDER BY hi DESC, date) AS hottest_date, max(hi) AS max_temp,
+       first(date ORDER BY lo ASC, date) AS coldest_date, min(lo) AS min_temp
+FROM d GROUP BY 1, 2
+"""

@@ -195,3 +195,8 @@ def approx_annual_temperature_percentiles(spark: SparkSession, tables: str) -> D
 
 def station_record_low_readings(spark: SparkSession, tables: str) -> DataFrame:
     return extremes.station_record_low_readings(t.temperature_readings(spark, tables))
+
+
+def region_daily_temperature_extremes(spark: SparkSession, tables: str) -> DataFrame:
+    return climate.region_daily_temperature_extremes(t.temperature_readings(spark, tables),
+                                                     t.region_stations(spark, tables))
