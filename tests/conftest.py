@@ -14,8 +14,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="climaframe-tests-")
-    session = local_session(4, shuffle_partitions=8, extra={"spark.checkpoint.dir": checkpoints,
-                                                           })
+    session = local_session(4, shuffle_partitions=8, extra={"spark.checkpoint.dir": checkpoints})
     yield session
     session.stop()
 
