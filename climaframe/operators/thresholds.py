@@ -191,3 +191,7 @@ HOT_WET_STATION_SCREEN_SQL = f"""
 SELECT t.station, t.max_temp, p.max_daily_precip
 FROM ({STATIONS_MAX_TEMP_IN_BAND_SQL}) t JOIN ({STATIONS_MAX_DAILY_PRECIP_IN_BAND_SQL}) p ON t.station = p.station
 """
+
+TOP_MONTHLY_WARM_ROWS_SQL = f"""
+SELECT year, month, n_readings FROM ({MONTHLY_WARM_READING_COUNTS_SQL}) ORDER BY n_readings DESC, year, month LIMIT 20
+"""

@@ -6,10 +6,12 @@ kept also take ``output``, a folder to write (nothing is written when it is None
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.operators import climate, extremes, selection, thresholds
+from climaframe.session import job_folder
 from climaframe.sources import tables as t
 from climaframe.sources.sinks import write_result
 
@@ -200,3 +202,36 @@ def station_record_low_readings(spark: SparkSession, tables: str) -> DataFrame:
 def region_daily_temperature_extremes(spark: SparkSession, tables: str) -> DataFrame:
     return climate.region_daily_temperature_extremes(t.temperature_readings(spark, tables),
                                                      t.region_stations(spark, tables))
+
+
+def ordered_monthly_warm_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The monthly counts above ten degrees in a fixed order: count descending, then year and month ascending."""
+    return selection.order_result(thresholds.monthly_count_above(t.temperature_readings(spark, tables)),
+                                  ["n_readings"])
+
+
+def top_monthly_warm_rows(spark: SparkSession, tables: str, n: int = 20) -> DataFrame:
+    """The first n rows of ``ordered_monthly_warm_counts``, planned as a top-k."""
+    return selection.top_rows(thresholds.monthly_count_above(t.temperature_readings(spark, tables)),
+                              ["n_readings"], n)
+
+
+def saved_monthly_warm_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the monthly counts as a sorted result folder (once) and read the folder back.
+
+    Without ``output`` the folder is a job folder under the session's shared folder, so a rerun reads what the
+    first run wrote instead of writing again.
+    """
+    path = output or f"{job_folder(spark, 'saved_monthly_warm_counts', tables)}/result"
+    schema = "year int, month int, n_readings bigint"
+    try:
+        return _read_saved(spark, path, schema)
+    except AnalysisException:
+        write_result(thresholds.monthly_count_above(t.temperature_readings(spark, tables)), path,
+                     [F.col("n_readings").desc(), F.col("year"), F.col("month")])
+        return _read_saved(spark, path, schema)
+
+
+def _read_saved(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a saved result folder; raises AnalysisException when the folder does not exist."""
+    return spark.read.schema(schema).option("sep", ";").option("header", "true").csv(path)

@@ -277,3 +277,18 @@ def test_unregistered_station_fails_multi_target_forecasts(spark, tables):
     requests = t.forecast_requests(spark, tables)
     with pytest.raises(Exception, match="unregistered"):
         forecast.request_forecasts(made_up, t.stations(spark, tables), requests).collect()
+
+
+def test_ordered_and_top_monthly_counts(spark, tables):
+    ordered = [tuple(r) for r in temperature.ordered_monthly_warm_counts(spark, tables).collect()]
+    assert ordered == sorted(ordered, key=lambda r: (-r[2], r[0], r[1]))
+    top = [tuple(r) for r in temperature.top_monthly_warm_rows(spark, tables).collect()]
+    assert top == ordered[:20]
+
+
+def test_saved_counts_are_written_once_and_read_back(spark, tables, scratch):
+    out = os.path.join(scratch, "saved")
+    first = sorted(temperature.saved_monthly_warm_counts(spark, tables, output=out).collect())
+    again = sorted(temperature.saved_monthly_warm_counts(spark, tables, output=out).collect())
+    expected = sorted(temperature.monthly_warm_reading_counts(spark, tables).collect())
+    assert first == again == expected
