@@ -6,7 +6,7 @@ import math
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from climaframe.session import enable_checkpoints, shared_root
 
@@ -22,10 +22,15 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def array_total(df: DataFrame) -> np.ndarray | None:
-    """The element-wise sum of the int64 arrays in the only (binary) column of ``df``, added up in a tree of tasks so that
+def small_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """``rows`` (a few numbers each) with a broadcast hint if there are at most ``most``; more are shuffled like any side."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def array_total(df: DataFrame, kind: type = np.int64) -> np.ndarray | None:
+    """The element-wise sum of the arrays (of ``kind``) in the only (binary) column of ``df``, added up in a tree of tasks so that
     few arrays reach the driver; None without rows."""
-    parts = df.rdd.map(lambda row: np.frombuffer(row[0], np.int64))
+    parts = df.rdd.map(lambda row: np.frombuffer(row[0], kind))
     depth = max(2, math.ceil(math.log(max(2, parts.getNumPartitions()), 8)))
     return parts.treeAggregate(None, _added, _added, depth)
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from climaframe.llm import words
-from climaframe.llm.frames import array_total, checkpointed
+from climaframe.llm.frames import array_total, checkpointed, small_side
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -79,15 +79,15 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
             for i, j in words.slices(starts, 4 * words.SLICE_BYTES):
                 chunks = words.blank_words(data[starts[i]:starts[j]], starts[i:j + 1] - starts[i])
                 total += np.bincount((_runs(chunks.hashes) >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
-    total = array_total(docs.select("text").mapInArrow(count, "counts binary"))
-    return np.zeros(1 << ORDER_BITS, np.int64) if total is None else total
+    total = array_total(docs.select("text").mapInArrow(count, "counts binary"), np.float32)
+    return np.zeros(1 << ORDER_BITS, np.float32) if total is None else total
 
 
 def sketches(docs: DataFrame) -> DataFrame:
     """For each document: ``n_shingles``, ``set_id``, ``group_id`` and the ``prefix`` of its set."""
-    counts = docs.sparkSession.sparkContext.broadcast(np.minimum(shingle_counts(docs), (1 << 32) - 1).astype(np.uint32))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = counts.value
@@ -126,7 +126,7 @@ def _set_bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 ["set_id", "shingles"])
 
     ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    texts = docs.select("doc_id", "text").join(small_side(ids), F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     return (texts.select("text").mapInArrow(bodies, "set_id long, shingles array<long>")
             .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
 
@@ -176,17 +176,19 @@ def _crowded_links(members: DataFrame, bodies: DataFrame) -> DataFrame:
     return tasks.join(bodies, "set_id").groupBy("token", "low", "high").applyInPandas(search, "a long, b long").distinct()
 
 
-def links(docs: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of set ids that connect all sets which links connect."""
-    sets = checkpointed(sketched.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("group_id").alias("group_id"), F.first("n_shingles").alias("n"),
-        F.first("prefix").alias("prefix")))
+def links(docs: DataFrame, sketched: DataFrame, narrow: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of set ids that connect all sets which links connect. ``narrow`` has the columns of ``sketched``
+    but the prefixes, which are too large to keep."""
+    sets = checkpointed(narrow.filter("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("group_id").alias("whole_id")))
     # A group of very many sets is split, so that a pair of groups is always a bounded number of pairs of sets.
-    large = sets.groupBy("group_id").agg(F.count("*").alias("sets")).filter(f"sets > {PAIRED_GROUPS}")
-    split = F.when(F.col("sets").isNull(), F.col("group_id")).otherwise(
-        F.xxhash64("group_id", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("sets") / PAIRED_GROUPS))))
-    member = sets.join(large, "group_id", "left").withColumn("group_id", split).drop("sets")
-    groups = member.groupBy("group_id").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    large = sets.groupBy("whole_id").agg(F.count("*").alias("sets")).filter(f"sets > {PAIRED_GROUPS}")
+    split = F.when(F.col("sets").isNull(), F.col("whole_id")).otherwise(
+        F.xxhash64("whole_id", F.pmod(F.xxhash64("set_id"), F.ceil(F.col("sets") / PAIRED_GROUPS))))
+    member = sets.join(large, "whole_id", "left").withColumn("group_id", split).drop("sets")
+    whole = sketched.filter("n_shingles > 0").groupBy(F.col("group_id").alias("whole_id")).agg(
+        F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    groups = whole.join(member.select("whole_id", "group_id").distinct(), "whole_id")
     postings = groups.select("group_id", "n", F.posexplode("prefix").alias("place", "token"))
     met = checkpointed(postings.withColumn("groups", F.count("*").over(Window.partitionBy("token"))).filter("groups > 1"))
     few = met.filter(f"groups <= {PAIRED_GROUPS}")
@@ -240,13 +242,14 @@ def components(edges: DataFrame) -> DataFrame:
 def near_copies(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``n_shingles`` and ``component_id``, the smallest id among the
     documents that links connect with it, itself included."""
-    sketched = checkpointed(sketches(docs))
-    roots = components(links(docs, sketched))
+    full = sketches(docs)
+    sketched = checkpointed(full.drop("prefix"))
+    roots = components(links(docs, full, sketched))
     ids = sketched.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     rooted = ids.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_id", "component_id")
-    full = sketched.filter("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
-    return full.union(sketched.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    linked = sketched.filter("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id")
+    return linked.union(sketched.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
