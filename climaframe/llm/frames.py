@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -27,13 +28,11 @@ def small_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most else rows
 
 
-def array_total(df: DataFrame, kind: type = np.int64) -> np.ndarray | None:
-    """The element-wise sum of the arrays (of ``kind``) in the only (binary) column of ``df``, added up in a tree of tasks so that
-    few arrays reach the driver; None without rows."""
+def array_total(df: DataFrame, kind: type = np.int64, finish: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray | None:
+    """The element-wise sum of the arrays (of ``kind``) in the only (binary) column of ``df``, after ``finish``; None without
+    rows. The tasks add up in two steps, so the driver gets a single array."""
     parts = df.rdd.map(lambda row: np.frombuffer(row[0], kind))
-    depth = max(2, math.ceil(math.log(max(2, parts.getNumPartitions()), 8)))
-    return parts.treeAggregate(None, _added, _added, depth)
-
-
-def _added(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
-    return b if a is None else a if b is None else a + b
+    middle = math.ceil(math.sqrt(parts.getNumPartitions() or 1))
+    sums = parts.mapPartitionsWithIndex(lambda k, arrays: ((k % middle, x) for x in arrays)).reduceByKey(np.add, middle)
+    total = sums.map(lambda item: (0, item[1])).reduceByKey(np.add, 1).map(lambda item: finish(item[1])).collect()
+    return total[0] if total else None

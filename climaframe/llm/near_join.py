@@ -33,7 +33,7 @@ from climaframe.llm.frames import array_total, checkpointed, small_side
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: Size of the table of shingle counts (two to this power).
-ORDER_BITS = 20
+ORDER_BITS = 19
 #: Up to this many groups at one shingle are paired; more are searched in parts of ``PART_SETS`` sets.
 PAIRED_GROUPS = 48
 PART_SETS = 2000
@@ -69,8 +69,8 @@ def _digest(*parts: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(b"".join(x.tobytes() for x in parts), digest_size=8).digest(), "little", signed=True)
 
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur, by the first bits of their hashes."""
+def shingle_ranks(docs: DataFrame) -> np.ndarray:
+    """How common shingles are, by the first bits of their hashes: eight steps for each doubling of the count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << ORDER_BITS, np.int64)
@@ -81,13 +81,14 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
                 total += np.bincount((_runs(chunks.hashes) >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()])], ["counts"])
 
-    total = array_total(docs.select("text").mapInArrow(count, "counts binary"), np.float32)
-    return np.zeros(1 << ORDER_BITS, np.float32) if total is None else total
+    total = array_total(docs.select("text").mapInArrow(count, "counts binary"), np.float32,
+                        lambda counts: np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8))
+    return np.zeros(1 << ORDER_BITS, np.uint8) if total is None else total
 
 
 def sketches(docs: DataFrame) -> DataFrame:
     """For each document: ``n_shingles``, ``set_id``, ``group_id`` and the ``prefix`` of its set."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = counts.value
