@@ -8,12 +8,12 @@
 
 Plans avoid a second pass where they can: the arg-max is first reduced per (year, station) with a hash
 aggregate, so the struct comparison that breaks ties only sees one row per station and year. Tie-keeping
-rankings filter ``rank() == 1`` so that Spark keeps only the leading rows of each map task before the shuffle.
+rankings count equal readings by hash first, so no reading is sorted, and repeat each row by its count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaframe.functions.calendar import restrict_years, year_of
@@ -53,8 +53,9 @@ def annual_min(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> Data
 
 def _ties(temps: DataFrame, years: tuple[int, int], descending: bool) -> DataFrame:
     order = F.col("value").desc() if descending else F.col("value").asc()
-    ranked = _year_values(temps, years).withColumn("r", F.rank().over(Window.partitionBy("year").orderBy(order)))
-    return ranked.where(F.col("r") == 1).select("year", "station", "value")
+    counts = _year_values(temps, years).groupBy("year", "station", "value").agg(F.count("*").alias("n"))
+    ranked = counts.withColumn("r", F.rank().over(Window.partitionBy("year").orderBy(order))).where(F.col("r") == 1)
+    return ranked.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).select("year", "station", "value")
 
 
 def annual_max_ties(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
@@ -75,10 +76,12 @@ def annual_extremes_dense(temps: DataFrame, years: tuple[int, int] = DEFAULT_YEA
     earliest reading, the least (value, date, time, station) the minimum. Years are generated with
     ``spark.range``, so an empty year is present with nulls.
     """
-    r = _year_values(temps, years)
-    best = r.groupBy("year").agg(
-        F.min(F.struct((-F.col("value")).alias("neg"), "date", "time", "station")).alias("hi"),
-        F.min(F.struct("value", "date", "time", "station")).alias("lo"))
+    # Date and time as one number: hash aggregation then keeps one row per year, station and value.
+    moment = F.unix_date("date").cast("long") * F.lit(1_000_000) + F.coalesce(F.replace("time", F.lit(":"), F.lit("")).try_cast("int"), F.lit(-1))
+    first = _year_values(temps, years).groupBy("year", "station", "value").agg(F.min(moment).alias("moment"))
+    best = first.groupBy("year").agg(
+        F.min(F.struct((-F.col("value")).alias("neg"), "moment", "station")).alias("hi"),
+        F.min(F.struct("value", "moment", "station")).alias("lo"))
     all_years = temps.sparkSession.range(years[0], years[1] + 1).select(F.col("id").cast("int").alias("year"))
     # At most one row per year of the range, a bound known before the job runs.
     return (all_years.join(F.broadcast(best), "year", "left")
@@ -116,18 +119,20 @@ def station_max_temperature(temps: DataFrame) -> DataFrame:
             .agg(F.max("value").alias("max_temp")))
 
 
+def _station_records(temps: DataFrame, extreme: Column) -> DataFrame:
+    """Readings equal to their station's ``extreme``, which is found by hash aggregation and joined back."""
+    records = temps.where(F.col("value").isNotNull()).groupBy("station").agg(extreme.alias("value"))
+    return temps.join(records, ["station", "value"]).select("station", "date", "time", "value", "quality")
+
+
 def station_record_high_readings(temps: DataFrame) -> DataFrame:
     """Every reading row equal to its station's all-time maximum: station, date, time, value, quality."""
-    w = Window.partitionBy("station").orderBy(F.col("value").desc())
-    return (temps.where(F.col("value").isNotNull()).withColumn("r", F.rank().over(w))
-            .where(F.col("r") == 1).select("station", "date", "time", "value", "quality"))
+    return _station_records(temps, F.max("value"))
 
 
 def station_record_low_readings(temps: DataFrame) -> DataFrame:
     """Every reading row equal to its station's all-time minimum: station, date, time, value, quality."""
-    w = Window.partitionBy("station").orderBy(F.col("value").asc())
-    return (temps.where(F.col("value").isNotNull()).withColumn("r", F.rank().over(w))
-            .where(F.col("r") == 1).select("station", "date", "time", "value", "quality"))
+    return _station_records(temps, F.min("value"))
 
 
 def annual_max_daily_precipitation(precip: DataFrame) -> DataFrame:

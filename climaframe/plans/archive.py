@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climaframe.operators import quality
 from climaframe.sources import tables as t
-from climaframe.sources.sinks import write_table
+from climaframe.sources.sinks import saved_table
 
 
 def duplicate_reading_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,20 +45,17 @@ def region_list_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compact_temperature_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The archive with re-delivered copies once (earliest arrival); with ``output``, written as Parquet.
+    """The archive with re-delivered copies once (earliest arrival), written as Parquet to ``output`` or a new folder.
 
     Compacting the written table again returns it unchanged.
     """
     result = quality.compact_archive(t.temperature_readings(spark, tables))
-    if output:
-        write_table(result, output)
-    return result
+    return saved_table(result, output)
 
 
 def archive_readings_by_year(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The archive with its year column; with ``output``, written partitioned by year so that a year range
+    """The archive with its year column; written partitioned by year so that a year range
     reads only its folders."""
     result = quality.with_year(t.temperature_readings(spark, tables))
-    if output:
-        write_table(result.repartition("year"), output, partition_by=["year"])
-    return result
+    # Ranges split a large year over several tasks, and keep each task to few years.
+    return saved_table(result.repartitionByRange("year", "date", "station"), output, partition_by=["year"])

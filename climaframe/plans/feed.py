@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from climaframe.operators import quality
+from climaframe.session import run_folder
 from climaframe.sources import feed
 from climaframe.sources import tables as t
 from climaframe.sources.idempotent import append_new
+from climaframe.sources.sinks import saved_table
 
 
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
@@ -21,15 +23,14 @@ def _classified(spark: SparkSession, tables: str) -> DataFrame:
 def _load(spark: SparkSession, tables: str, kind: str, output: str | None) -> DataFrame:
     classified = _classified(spark, tables)
     loaded = feed.loaded_readings(classified, kind)
-    if output:
-        append_new(loaded, f"{output}/readings", ["file", "line_no"])
-        append_new(feed.quarantine(classified.where(classified.kind == kind)), f"{output}/quarantine",
-                   ["file", "line_no"])
-    return loaded
+    output = output or run_folder(spark, f"{kind}-feed")
+    append_new(loaded, f"{output}/readings", ["file", "line_no"])
+    append_new(feed.quarantine(classified.where(classified.kind == kind)), f"{output}/quarantine", ["file", "line_no"])
+    return spark.read.schema(feed.LOADED_SCHEMA).parquet(f"{output}/readings")
 
 
 def load_temperature_feed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Typed temperature readings from the feed; with ``output``, also writes the loaded table and quarantine."""
+    """Typed temperature readings from the feed, after writing them and the quarantine to ``output`` or a new folder."""
     return _load(spark, tables, "temperature", output)
 
 
@@ -41,9 +42,9 @@ def load_precipitation_feed(spark: SparkSession, tables: str, output: str | None
 def quarantine_feed_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every rejected feed line, whatever its folder, with the first rule it breaks."""
     rejected = feed.quarantine(_classified(spark, tables))
-    if output:
-        append_new(rejected, output, ["file", "line_no"])
-    return rejected
+    output = output or run_folder(spark, "quarantine")
+    append_new(rejected, output, ["file", "line_no"])
+    return spark.read.schema(rejected.schema).parquet(output)
 
 
 def feed_file_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,7 +56,7 @@ def merge_feed_into_temperature_archive(spark: SparkSession, tables: str, archiv
     """The temperature archive plus newly loaded feed readings that it does not hold yet.
 
     With ``archive`` (a Parquet table folder), the new rows are appended to that table; a second run finds them
-    present and appends nothing. Without it, the merged archive of the given tables is returned.
+    present and appends nothing. Without it, the merged archive is written to a new folder.
     """
     new_rows = load_temperature_feed(spark, tables)
     if archive:
@@ -63,4 +64,4 @@ def merge_feed_into_temperature_archive(spark: SparkSession, tables: str, archiv
         added = quality.rows_to_add(current, new_rows)
         added.write.mode("append").parquet(archive)
         return spark.read.schema(t.READING_SCHEMA).parquet(archive)
-    return quality.merge_into_archive(t.temperature_readings(spark, tables), new_rows)
+    return saved_table(quality.merge_into_archive(t.temperature_readings(spark, tables), new_rows), None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from climaframe.operators import evaluation, forecast
 from climaframe.sources import tables as t
-from climaframe.sources.sinks import write_result
+from climaframe.sources.sinks import saved_result
 
 
 def station_distances_to_point(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,9 +25,7 @@ def kernel_temperature_forecast(spark: SparkSession, tables: str, output: str |
     """The summed-kernel forecast for 2013-06-04 at 58.4104 N, 15.563 E, every two hours; with ``output``, the
     eleven forecasts are written in time order."""
     result = forecast.kernel_forecast_sum(t.temperature_readings(spark, tables), t.stations(spark, tables))
-    if output:
-        write_result(result, output, [result.target_time.asc()])
-    return result
+    return saved_result(result, output, [result.target_time.asc()])
 
 
 def kernel_forecast_product(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from climaframe.operators import extremes, precipitation, thresholds
 from climaframe.sources import tables as t
-from climaframe.sources.sinks import write_result
+from climaframe.sources.sinks import saved_result
 
 
 def daily_station_precipitation(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,9 +40,7 @@ def region_monthly_precipitation(spark: SparkSession, tables: str, output: str |
     descending."""
     result = precipitation.region_monthly_precipitation(t.precipitation_readings(spark, tables),
                                                         t.region_stations(spark, tables))
-    if output:
-        write_result(result, output, [F.col("year").desc(), F.col("month").desc()])
-    return result
+    return saved_result(result, output, [F.col("year").desc(), F.col("month").desc()])
 
 
 def region_annual_precipitation_ranking(spark: SparkSession, tables: str) -> DataFrame:

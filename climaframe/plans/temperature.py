@@ -1,33 +1,32 @@
 """Jobs over the temperature archive: each reads a folder of tables, runs one analysis and returns the result.
 
-Every job takes ``(spark, tables)``, the folder holding the archive tables; jobs whose result is meant to be
-kept also take ``output``, a folder to write (nothing is written when it is None).
+Every job takes ``(spark, tables)``, the folder holding the archive tables. Jobs whose result is meant to be kept write
+it, sorted, to ``output`` or else to a new folder of this run, and return a read of what was written.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.operators import climate, extremes, selection, thresholds
-from climaframe.session import job_folder
+from climaframe.session import enable_checkpoints, run_folder
 from climaframe.sources import tables as t
-from climaframe.sources.sinks import write_result
+from climaframe.sources.sinks import saved_result
 
 
 def annual_temperature_extremes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Highest and lowest reading of each year 1950-2014 and their stations, from one scan of the readings.
 
-    With ``output``, writes ``output/max`` and ``output/min``, each sorted by value descending.
+    Writes the folders ``max`` and ``min``, each sorted by value descending, into ``output`` or a new folder of this run.
     """
-    result = extremes.annual_extremes(t.temperature_readings(spark, tables))
-    if output:
-        write_result(result.select("year", F.col("max_station").alias("station"), F.col("max_value").alias("value")),
-                     f"{output}/max", [F.col("value").desc(), F.col("year")])
-        write_result(result.select("year", F.col("min_station").alias("station"), F.col("min_value").alias("value")),
-                     f"{output}/min", [F.col("value").desc(), F.col("year")])
-    return result
+    enable_checkpoints(spark)
+    result = extremes.annual_extremes(t.temperature_readings(spark, tables)).checkpoint()
+    output = output or run_folder(spark, "annual-temperature-extremes")
+    kept = [saved_result(result.select("year", F.col(f"{end}_station").alias("station"), F.col(f"{end}_value").alias("value")),
+                         f"{output}/{end}", [F.col("value").desc(), F.col("year")])
+            .toDF("year", f"{end}_station", f"{end}_value") for end in ("max", "min")]
+    return kept[0].join(kept[1], "year")
 
 
 def annual_max_temperature(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,9 +51,7 @@ def annual_extremes_every_year(spark: SparkSession, tables: str) -> DataFrame:
 
 def annual_max_ranked(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     result = extremes.annual_max_ranked(t.temperature_readings(spark, tables))
-    if output:
-        write_result(result, output, [F.col("position")])
-    return result
+    return saved_result(result, output, [F.col("position")])
 
 
 def station_max_temperature(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,17 +65,13 @@ def station_record_high_readings(spark: SparkSession, tables: str) -> DataFrame:
 def monthly_warm_reading_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Readings above ten degrees per month, 1950-2014; written sorted by count descending."""
     result = thresholds.monthly_count_above(t.temperature_readings(spark, tables))
-    if output:
-        write_result(result, output, [F.col("n_readings").desc(), F.col("year"), F.col("month")])
-    return result
+    return saved_result(result, output, [F.col("n_readings").desc(), F.col("year"), F.col("month")])
 
 
 def monthly_warm_station_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Distinct stations above ten degrees per month, 1950-2014; written sorted by count descending."""
     result = thresholds.monthly_stations_above(t.temperature_readings(spark, tables))
-    if output:
-        write_result(result, output, [F.col("n_stations").desc(), F.col("year"), F.col("month")])
-    return result
+    return saved_result(result, output, [F.col("n_stations").desc(), F.col("year"), F.col("month")])
 
 
 def approx_monthly_warm_station_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,9 +106,7 @@ def hot_wet_station_screen(spark: SparkSession, tables: str, output: str | None
     """Stations with record heat in 25-30 degrees and record daily rain in 100-200 mm; written by station
     descending."""
     result = thresholds.screen_stations(t.temperature_readings(spark, tables), t.precipitation_readings(spark, tables))
-    if output:
-        write_result(result, output, [F.col("station").desc()])
-    return result
+    return saved_result(result, output, [F.col("station").desc()])
 
 
 def daily_station_temperature(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,9 +116,7 @@ def daily_station_temperature(spark: SparkSession, tables: str) -> DataFrame:
 def station_monthly_mean_temperature(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Mean daily midrange per station-month, 1960-2014; written sorted by mean descending."""
     result = climate.station_monthly_temperature(t.temperature_readings(spark, tables))
-    if output:
-        write_result(result, output, [F.col("avg_temp").desc(), F.col("year"), F.col("month"), F.col("station")])
-    return result
+    return saved_result(result, output, [F.col("avg_temp").desc(), F.col("year"), F.col("month"), F.col("station")])
 
 
 def warmest_station_months_top20(spark: SparkSession, tables: str) -> DataFrame:
@@ -153,9 +142,7 @@ def region_monthly_baseline(spark: SparkSession, tables: str) -> DataFrame:
 def region_monthly_temperature_anomaly(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The region's monthly anomaly against 1950-1980; written sorted by year and month descending."""
     result = climate.monthly_anomaly(t.temperature_readings(spark, tables), t.region_stations(spark, tables))
-    if output:
-        write_result(result, output, [F.col("year").desc(), F.col("month").desc()])
-    return result
+    return saved_result(result, output, [F.col("year").desc(), F.col("month").desc()])
 
 
 def region_warming_trend(spark: SparkSession, tables: str) -> DataFrame:
@@ -217,21 +204,5 @@ def top_monthly_warm_rows(spark: SparkSession, tables: str, n: int = 20) -> Data
 
 
 def saved_monthly_warm_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write the monthly counts as a sorted result folder (once) and read the folder back.
-
-    Without ``output`` the folder is a job folder under the session's shared folder, so a rerun reads what the
-    first run wrote instead of writing again.
-    """
-    path = output or f"{job_folder(spark, 'saved_monthly_warm_counts', tables)}/result"
-    schema = "year int, month int, n_readings bigint"
-    try:
-        return _read_saved(spark, path, schema)
-    except AnalysisException:
-        write_result(thresholds.monthly_count_above(t.temperature_readings(spark, tables)), path,
-                     [F.col("n_readings").desc(), F.col("year"), F.col("month")])
-        return _read_saved(spark, path, schema)
-
-
-def _read_saved(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a saved result folder; raises AnalysisException when the folder does not exist."""
-    return spark.read.schema(schema).option("sep", ";").option("header", "true").csv(path)
+    """Write the monthly counts as a sorted result folder and read the folder back; every run writes a new one."""
+    return monthly_warm_reading_counts(spark, tables, output)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -91,6 +92,11 @@ def enable_checkpoints(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for the results of one run of a job, under the shared folder."""
+    return f"{shared_root(spark)}/results/{job}-{uuid.uuid4().hex}"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs: stream progress and result tables live here, so a rerun
     over the same inputs resumes instead of starting again, and different inputs never share state. The library

@@ -30,14 +30,14 @@ QUARANTINE_COLUMNS = ["file", "line_no", "line", "reason", "received_at"]
 LOADED_SCHEMA = ("file string, line_no bigint, station string, date date, time string, value double, "
                  "quality string, received_at timestamp")
 
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-_VALUE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_STATION = r"^[0-9]+$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_VALUE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_STATION = r"^[0-9]+\z"
 
 
 def _trim_blanks(col: Column) -> Column:
-    return F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(col, r"^[ \t]+|[ \t]+\z", "")
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def classify_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
 
     date = F.try_to_date(F.col("f_date"), "yyyy-MM-dd")
     value = F.col("f_value").try_cast("double")
-    value_ok = F.col("f_value").rlike(_VALUE) & ((F.col("kind") != "precipitation") | (value >= 0))
+    value_ok = F.col("f_value").rlike(_VALUE) & (F.abs(value) < float("inf")) & ((F.col("kind") != "precipitation") | (value >= 0))
     reason = (F.when(F.col("kind").isNull(), "unknown_feed")
               .when(F.col("is_empty"), "empty")
               .when(F.col("n_fields") < 5, "too_few_fields")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from climaframe.session import run_folder
+
 
 def write_result(df: DataFrame, path: str, order_by: list[Column] | None = None, fmt: str = "csv",
                  mode: str = "errorifexists") -> None:
@@ -20,6 +22,20 @@ def write_result(df: DataFrame, path: str, order_by: list[Column] | None = None,
         writer.format(fmt).save(path)
 
 
+def saved_result(df: DataFrame, path: str | None, order_by: list[Column]) -> DataFrame:
+    """Save a sorted result (to a new folder of this run without ``path``) and return a read of what was written."""
+    path = path or run_folder(df.sparkSession, "result")
+    write_result(df, path, order_by)
+    return df.sparkSession.read.schema(df.schema).option("sep", ";").option("header", "true").csv(path)
+
+
+def saved_table(df: DataFrame, path: str | None, partition_by: list[str] | None = None) -> DataFrame:
+    """Save a table (to a new folder of this run without ``path``) and return a read of what was written."""
+    path = path or run_folder(df.sparkSession, "table")
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Save a table as Parquet, optionally partitioned by columns (one folder per value)."""
     writer = df.write.mode(mode)

@@ -34,7 +34,10 @@ CASES = [
     (T, "100;2016-01-01;12:00:00;1,5;G", "bad_value"),
     (T, "100;2016-01-01;12:00:00;1e3;G", "bad_value"),
     (T, "100;2016-01-01;12:00:00;1.0;", "bad_quality"),
-    (T, "100;2016-01-01;12:00:00;" + "9" * 5000 + ";G", None),
+    (T, "100\r;2016-01-01;12:00:00;5.0;G", "bad_station"),
+    (T, "100;2016-01-01;12:00:00\r;5.0;G", "bad_time"),
+    (T, "100;2016-01-01;12:00:00;5.0\r;G", "bad_value"),
+    (T, "100;2016-01-01;12:00:00;" + "9" * 5000 + ";G", "bad_value"),
     (T, "999;2016-01-01;12:00:00;1.0;G", "unknown_station"),
     (P, "100;2016-01-01;06:00:00;-0.1;G", "bad_value"),
     (P, "100;2016-01-01;06:00:00;0.0;G", None),

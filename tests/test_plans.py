@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from climaframe.operators import climate, extremes, forecast as forecasts, thresholds
 from climaframe.plans import archive, feed, forecast, precipitation, temperature
+from climaframe.sources import tables as t
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -39,18 +41,18 @@ def test_no_python_evaluation(spark, tables, job):
 
 
 def test_year_range_reaches_the_scan(spark, tables):
-    text = plan(temperature.monthly_warm_reading_counts(spark, tables))
+    text = plan(thresholds.monthly_count_above(t.temperature_readings(spark, tables)))
     assert "GreaterThanOrEqual(date,1950-01-01)" in text and "LessThanOrEqual(date,2014-12-31)" in text
     assert "GreaterThan(value,10.0)" in text
 
 
 def test_only_needed_columns_are_read(spark, tables):
-    text = plan(temperature.annual_temperature_extremes(spark, tables))
+    text = plan(extremes.annual_extremes(t.temperature_readings(spark, tables)))
     assert "ReadSchema: struct<station:string,date:date,value:double>" in text
 
 
 def test_extremes_reduce_before_the_shuffle(spark, tables):
-    ops = nodes(plan(temperature.annual_temperature_extremes(spark, tables)))
+    ops = nodes(plan(extremes.annual_extremes(t.temperature_readings(spark, tables))))
     assert ops.index("HashAggregate") < ops.index("Exchange")
     assert ops.count("Scan parquet") == 1
 
@@ -61,21 +63,19 @@ def test_tie_ranking_is_limited_before_the_shuffle(spark, tables):
 
 
 def test_forecast_is_one_pass_without_pairs(spark, tables):
-    text = plan(forecast.kernel_temperature_forecast(spark, tables))
+    text = plan(forecasts.kernel_forecast_sum(t.temperature_readings(spark, tables), t.stations(spark, tables)))
     assert nodes(text).count("Scan parquet") == 2  # readings once, registry once
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_region_list_is_broadcast_after_measuring(spark, tables):
-    text = plan(temperature.region_monthly_temperature_anomaly(spark, tables))
+    text = plan(climate.monthly_anomaly(t.temperature_readings(spark, tables), t.region_stations(spark, tables)))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
 
 
 def test_year_partitioned_archive_reads_only_its_years(spark, tables, scratch):
     import os
 
-    from climaframe.operators import thresholds
-    from climaframe.sources import tables as t
     path = os.path.join(scratch, "by_year")
     archive.archive_readings_by_year(spark, tables, output=path)
     stored = t.year_partitioned_readings(spark, path)

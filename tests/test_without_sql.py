@@ -13,6 +13,7 @@ from climaframe.operators import forecast, gapfill, models
 from climaframe.plans import archive, feed as feed_plans, forecast as forecast_plans, temperature
 from climaframe.sources import tables as t
 from climaframe.sources import text
+from climaframe.streaming.common import read_latest, write_batch_updates
 
 
 def test_approx_percentiles_within_one_percent_of_rank(spark, tables):
@@ -286,9 +287,33 @@ def test_ordered_and_top_monthly_counts(spark, tables):
     assert top == ordered[:20]
 
 
-def test_saved_counts_are_written_once_and_read_back(spark, tables, scratch):
-    out = os.path.join(scratch, "saved")
-    first = sorted(temperature.saved_monthly_warm_counts(spark, tables, output=out).collect())
-    again = sorted(temperature.saved_monthly_warm_counts(spark, tables, output=out).collect())
-    expected = sorted(temperature.monthly_warm_reading_counts(spark, tables).collect())
-    assert first == again == expected
+def test_saved_counts_follow_the_data(spark, tables, scratch):
+    """A second run over more readings returns the new counts, not those an earlier run saved."""
+    own = os.path.join(scratch, "tables")
+    readings = t.temperature_readings(spark, tables)
+    readings.limit(500).write.parquet(f"{own}/temperature_readings.parquet")
+    before = temperature.saved_monthly_warm_counts(spark, own).agg({"n_readings": "sum"}).first()[0]
+    readings.write.mode("append").parquet(f"{own}/temperature_readings.parquet")
+    after = temperature.saved_monthly_warm_counts(spark, own).agg({"n_readings": "sum"}).first()[0]
+    whole = temperature.saved_monthly_warm_counts(spark, tables).agg({"n_readings": "sum"}).first()[0]
+    assert after == before + whole > before
+
+
+def test_annual_extremes_are_written_in_order(spark, tables, scratch):
+    result = temperature.annual_temperature_extremes(spark, tables, output=os.path.join(scratch, "extremes"))
+    for end in ("max", "min"):
+        rows = spark.read.option("sep", ";").option("header", "true").csv(os.path.join(scratch, "extremes", end)).collect()
+        assert sorted((int(r.year), r.station, float(r.value)) for r in rows) == \
+            sorted((r.year, r[f"{end}_station"], r[f"{end}_value"]) for r in result.collect())
+
+
+def test_half_written_batch_is_completed(spark, scratch):
+    """The first of two rows is on disk without the mark of a complete write, as after a crash."""
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    path = os.path.join(scratch, "log", "updates", "batch_id=0")
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    for _ in range(2):
+        write_batch_updates(rows, os.path.join(scratch, "log"), 0)
+    got = read_latest(spark, os.path.join(scratch, "log"), ["k"], "k string, v int")
+    assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 2)]
+    assert spark.read.parquet(path).count() == 3
