@@ -153,12 +153,11 @@ def templates(pages: DataFrame) -> DataFrame:
 
     def occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
-            for host, page, html in zip(frame["host"], frame["page"], frame["html"]):
-                counts = _tokens(Blocks(html or "").found)
-                keys = pd.util.hash_array(pd.Series(list(counts), dtype=object).to_numpy(), categorize=False).view("int64")
-                rows.append(pd.DataFrame({"host": host, "token": keys, "page": page, "times": list(counts.values())}))
-            yield pd.concat(rows) if rows else pd.DataFrame({"host": [], "token": [], "page": [], "times": []})
+            rows = [(host, token, page, times) for host, page, html in zip(frame["host"], frame["page"], frame["html"])
+                    for token, times in _tokens(Blocks(html or "").found).items()]
+            out = pd.DataFrame(rows, columns=["host", "token", "page", "times"])
+            out["token"] = pd.util.hash_array(out["token"].astype(object).to_numpy(), categorize=False).view("int64")
+            yield out
 
     sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).filter(f"pages >= {LEAST_PAGES}")
     rows = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html").mapInPandas(
