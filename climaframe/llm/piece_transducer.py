@@ -46,7 +46,12 @@ class Transducer:
         self.arcs = {model.id_to_piece(k): k for k in plain}
         self.weights = {model.id_to_piece(k): -model.get_score(k) for k in plain}
         self.bytes = {int(model.id_to_piece(k)[3:5], 16): k for k in size if model.is_byte(k)}
-        self.longest = max(map(len, self.arcs), default=1)
+        self.trie: dict = {}
+        for piece in self.arcs:
+            node = self.trie
+            for c in piece:
+                node = node.setdefault(c, {})
+            node[""] = {}
         self.spelled = [b""] * len(size)
         for piece, k in self.arcs.items():
             self.spelled[k] = piece.replace(MARK, " ").encode()
@@ -71,32 +76,33 @@ class Transducer:
         return self._merged(piece + after) == [piece, after]
 
     def shortest_path(self, text: str) -> list[int]:
-        """The ids on the shortest path through the lattice of a normalised text."""
-        states: list[dict[str, tuple[float, str]]] = [{} for _ in range(len(text) + 1)]
-        states[0][""] = (0.0, "")
-        for at in range(len(text)):
-            if not states[at]:
+        """The ids on the shortest path through the lattice of a normalised text.
+
+        Only one allowed path leads to any place, since merging gives every beginning of the text one encoding. So the first
+        arc that reaches a place is its shortest path, and the search ends with the first that reaches the end."""
+        size = len(text)
+        last: list[str | None] = [None] * (size + 1)
+        last[0] = ""
+        for at in range(size):
+            before = last[at]
+            if before is None:
                 continue
-            for end in range(at + 1, min(len(text), at + self.longest) + 1):
-                piece = text[at:end]
-                weight = self.weights.get(piece)
-                if weight is None:
-                    if end > at + 1:
-                        continue
-                    weight = 0.0  # a character spelled in bytes, which nothing merges with
-                costs = [(cost + weight, before) for before, (cost, _) in states[at].items()
-                         if not before or before not in self.arcs or piece not in self.arcs or self.follows(before, piece)]
-                if costs and (piece not in states[end] or min(costs) < states[end][piece]):
-                    states[end][piece] = min(costs)
-        at, pieces = len(text), []
-        piece = min(states[at], key=lambda x: states[at][x]) if at else ""
+            free = before not in self.arcs
+            if text[at] not in self.arcs and last[at + 1] is None:
+                last[at + 1] = text[at]  # a character spelled in bytes, which nothing merges with
+            node, end = self.trie, at
+            while end < size and (node := node.get(text[end])) is not None:
+                end += 1
+                if "" in node and last[end] is None and (free or self.follows(before, text[at:end])):
+                    last[end] = text[at:end]
+            if last[size] is not None:
+                break
+        at, ids = size, []
         while at:
-            pieces.append(piece)
-            at, piece = at - len(piece), states[at][piece][1]
-        ids = []
-        for piece in reversed(pieces):
-            ids += [self.arcs[piece]] if piece in self.arcs else [self.bytes[b] for b in piece.encode()]
-        return ids
+            piece = last[at]
+            ids += [self.arcs[piece]] if piece in self.arcs else [self.bytes[b] for b in reversed(piece.encode())]
+            at -= len(piece)
+        return ids[::-1]
 
     def _learn(self, texts: list[str], leads: np.ndarray) -> None:
         self.store.add([self.shortest_path((MARK if lead else "") + text.replace(" ", MARK)) for text, lead in zip(texts, leads)])
