@@ -4,9 +4,12 @@ archive (compacted, partitioned by year)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climaframe.operators import quality
+from climaframe.session import run_folder
 from climaframe.sources import tables as t
+from climaframe.sources import text
 from climaframe.sources.sinks import saved_table
 
 
@@ -59,3 +62,17 @@ def archive_readings_by_year(spark: SparkSession, tables: str, output: str | Non
     result = quality.with_year(t.temperature_readings(spark, tables))
     # Ranges split a large year over several tasks, and keep each task to few years.
     return saved_table(result.repartitionByRange("year", "date", "station"), output, partition_by=["year"])
+
+
+def load_text_archive(spark: SparkSession, files: str, output: str | None = None) -> DataFrame:
+    """Load the ``;``-separated files ``temperature_readings``, ``precipitation_readings``, ``stations`` and ``region_stations``
+    of a folder into typed tables of the same names, and return all readings with their ``kind``.
+
+    Tables go to ``output`` or to a new folder of this run. A date or number that does not parse fails the job.
+    """
+    output = output or run_folder(spark, "text-archive")
+    saved_table(text.read_archive_stations(spark, f"{files}/stations"), f"{output}/stations.parquet")
+    saved_table(text.read_archive_region(spark, f"{files}/region_stations"), f"{output}/region_stations.parquet")
+    loaded = [saved_table(text.read_archive_readings(spark, f"{files}/{kind}_readings"), f"{output}/{kind}_readings.parquet")
+              .select(F.lit(kind).alias("kind"), "*") for kind in ("temperature", "precipitation")]
+    return loaded[0].unionByName(loaded[1])

@@ -56,3 +56,8 @@ def region_daily_precipitation_extremes(spark: SparkSession, tables: str) -> Dat
 def region_monthly_precipitation_anomaly(spark: SparkSession, tables: str) -> DataFrame:
     return precipitation.region_monthly_precipitation_anomaly(t.precipitation_readings(spark, tables),
                                                               t.region_stations(spark, tables))
+
+
+def precipitation_return_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily precipitation to expect once in 10, 50 and 100 years at each station."""
+    return precipitation.return_levels(t.precipitation_readings(spark, tables))

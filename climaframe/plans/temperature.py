@@ -6,7 +6,7 @@ it, sorted, to ``output`` or else to a new folder of this run, and return a read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climaframe.operators import climate, extremes, selection, thresholds
@@ -206,3 +206,38 @@ def top_monthly_warm_rows(spark: SparkSession, tables: str, n: int = 20) -> Data
 def saved_monthly_warm_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the monthly counts as a sorted result folder and read the folder back; every run writes a new one."""
     return monthly_warm_reading_counts(spark, tables, output)
+
+
+def publish_sorted_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write four reports, each to its own folder in the order of ``position``, and return all their rows.
+
+    ``annual_max`` and ``annual_min`` hold every reading at its year's extreme, ``warm_readings`` and ``warm_stations`` the
+    monthly counts above ten degrees. Rows are ordered by value descending, then year, month and station. Positions are
+    counted over distinct rows, so that repeated rows don't pile up in one task.
+    """
+    readings = t.temperature_readings(spark, tables)
+    no_month, no_station = F.lit(None).cast("int").alias("month"), F.lit(None).cast("string").alias("station")
+    reports = {
+        "annual_max": extremes.annual_max_ties(readings).select("year", no_month, "station", "value"),
+        "annual_min": extremes.annual_min_ties(readings).select("year", no_month, "station", "value"),
+        "warm_readings": thresholds.sql_monthly_count_above(readings).select("year", "month", no_station, F.col("value").cast("double")),
+        "warm_stations": thresholds.sql_monthly_stations_above(readings).select("year", "month", no_station, F.col("value").cast("double")),
+    }
+    output = output or run_folder(spark, "sorted-reports")
+    until = Window.orderBy(F.col("value").desc(), "year", "month", "station").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    saved = []
+    for name, rows in reports.items():
+        placed = rows.groupBy(*rows.columns).agg(F.count("*").alias("n")).withColumn("last", F.sum("n").over(until))
+        placed = placed.withColumn("position", F.explode(F.expr("sequence(int(last - n + 1), int(last))")))
+        saved.append(saved_result(placed.select(F.lit(name).alias("report"), "position", *rows.columns), f"{output}/{name}", [F.col("position")]))
+    return saved[0].unionByName(saved[1]).unionByName(saved[2]).unionByName(saved[3])
+
+
+PUBLISH_SORTED_REPORTS_SQL = f"""
+SELECT report, (row_number() OVER (PARTITION BY report ORDER BY value DESC, year, month, station))::INTEGER AS position,
+       year, month, station, value::DOUBLE AS value
+FROM (SELECT 'annual_max' AS report, year, NULL::INTEGER AS month, station, value FROM ({extremes.ANNUAL_MAX_ALL_TIES_SQL})
+      UNION ALL SELECT 'annual_min', year, NULL, station, value FROM ({extremes.ANNUAL_MIN_ALL_TIES_SQL})
+      UNION ALL SELECT 'warm_readings', year, month, NULL, value FROM ({thresholds.SQL_MONTHLY_WARM_READING_COUNTS_SQL})
+      UNION ALL SELECT 'warm_stations', year, month, NULL, value FROM ({thresholds.SQL_MONTHLY_WARM_STATION_COUNTS_SQL}))
+"""

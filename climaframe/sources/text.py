@@ -67,3 +67,33 @@ def read_region_stations(spark: SparkSession, path: str) -> DataFrame:
     """station, name from fields 0 and 1 of the region list."""
     raw = _read(spark, path, ["station", "name"])
     return raw.select(_present("station").alias("station"), F.col("name"))
+
+
+def _fields(spark: SparkSession, path: str) -> DataFrame:
+    """Each line as a list of fields, exactly as written; an empty field stays an empty text."""
+    return spark.read.text(path).select(F.split("value", ";").alias("f"))
+
+
+def _typed(field: Column, kind: str) -> Column:
+    """An empty field as null; one that does not parse fails the job."""
+    typed = field.try_cast(kind)
+    return F.when(field == "", None).when(typed.isNull(), F.raise_error(F.concat(F.lit(f"unreadable {kind}: "), field))).otherwise(typed)
+
+
+def read_archive_readings(spark: SparkSession, path: str) -> DataFrame:
+    """station, date, time, value, quality of an archive file; unlike a delivery, it may lack values and quality flags."""
+    f = [F.get("f", k) for k in range(5)]
+    return _fields(spark, path).select(
+        f[0].alias("station"), _required(f[1], _typed(f[1], "date"), "date").alias("date"), f[2].alias("time"),
+        _typed(f[3], "double").alias("value"), F.nullif(f[4], F.lit("")).alias("quality"))
+
+
+def read_archive_stations(spark: SparkSession, path: str) -> DataFrame:
+    """station, latitude, longitude from the first, fourth and fifth field."""
+    f = [F.get("f", k) for k in range(5)]
+    return _fields(spark, path).select(f[0].alias("station"), _typed(f[3], "double").alias("latitude"), _typed(f[4], "double").alias("longitude"))
+
+
+def read_archive_region(spark: SparkSession, path: str) -> DataFrame:
+    """station, name of the region list."""
+    return _fields(spark, path).select(F.get("f", 0).alias("station"), F.get("f", 1).alias("name"))

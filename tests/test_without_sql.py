@@ -317,3 +317,29 @@ def test_half_written_batch_is_completed(spark, scratch):
     got = read_latest(spark, os.path.join(scratch, "log"), ["k"], "k string, v int")
     assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 2)]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_text_archive_becomes_tables(spark, scratch):
+    files = {  # made-up archive lines: odd blanks and quotation marks, missing values and flags, a repeated line
+        "temperature_readings": ["7;2000-01-01;12:00:00;1.5;G", "7;2000-01-01;12:00:00;1.5;G", "8;2001-07-02;06:00:00;;", ' "9;2001-07-02;06:00:00;-3;Y'],
+        "precipitation_readings": ["7;2000-01-01;06:00:00;0.0;G"],
+        "stations": ['7;A "quoted" name ;2.0;58.5;15.0;1990-01-01;;10.0'],
+        "region_stations": ["7;NAME "],
+    }
+    for name, lines in files.items():
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "part.txt"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    out = os.path.join(scratch, "out")
+    got = archive.load_text_archive(spark, scratch, out)
+    day, other = datetime.date(2000, 1, 1), datetime.date(2001, 7, 2)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("temperature", "7", day, "12:00:00", 1.5, "G"), ("temperature", "7", day, "12:00:00", 1.5, "G"),
+        ("temperature", "8", other, "06:00:00", None, None), ("temperature", ' "9', other, "06:00:00", -3.0, "Y"),
+        ("precipitation", "7", day, "06:00:00", 0.0, "G")], key=str)
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/stations.parquet").collect()] == [("7", 58.5, 15.0)]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/region_stations.parquet").collect()] == [("7", "NAME ")]
+    with open(os.path.join(scratch, "temperature_readings", "part.txt"), "a") as f:
+        f.write("7;2000-02-31;12:00:00;1.5;G\n")
+    with pytest.raises(Exception, match="unreadable"):
+        archive.load_text_archive(spark, scratch)
