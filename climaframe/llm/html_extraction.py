@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from climaframe.llm.frames import new_folder
 from climaframe.llm.url_filter import host_and_path
 
 #: A template needs this many pages, and its tokens this share of them.
@@ -88,7 +90,7 @@ class Blocks(HTMLParser):
                 break
         if tag not in VOID:
             self.tags.append(tag)
-            self.path.append(f"{tag}:{_DIGITS.sub('', marks)}" if marks else tag)
+            self.path.append(f"{tag}:{' '.join(_DIGITS.sub('', marks).split())}" if marks else tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -102,6 +104,7 @@ class Blocks(HTMLParser):
             self.parts.append(data)
 
 
+@lru_cache(1 << 16)
 def _marked(label: str, inside: bool) -> bool:
     """Whether an element is something else than the article; ``inside`` the article a header is its heading."""
     tag, _, marks = label.partition(":")
@@ -119,9 +122,8 @@ def _hash(token: str) -> int:
     return int(pd.util.hash_array(pd.array([token], dtype=object).to_numpy(), categorize=False).view("int64")[0])
 
 
-def main_text(html: str | None, template: set[int]) -> str:
-    """The main text of one page; ``template`` has the hashes of its host's template tokens, if known."""
-    blocks = Blocks(html or "").found
+def main_text(blocks: list[tuple[tuple[str, ...], str]], template: set[int]) -> str:
+    """The main text of a page's blocks; ``template`` has the hashes of its host's template tokens, if known."""
     inside, articles = [], Counter()
     for path, text in blocks:
         at = next((k for k, x in enumerate(path) if x.split(":")[0] == "article" or x == "main" or "articlebody" in x), None)
@@ -148,19 +150,38 @@ def main_text(html: str | None, template: set[int]) -> str:
     return "\n".join(text for path, text in slots if path[:len(root)] == root)
 
 
-def templates(pages: DataFrame) -> DataFrame:
-    """For each ``host`` with enough pages: the hashes of its template tokens. ``pages``: ``host``, ``html``."""
+def page_blocks(pages: DataFrame) -> DataFrame:
+    """``pages`` (``page_id``, ``url``, ``html``) parsed: ``host``, and the ``paths`` (one line for each element) and ``texts`` of
+    the blocks."""
+
+    def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [Blocks(html or "").found for html in frame.pop("html")]
+            frame["paths"] = [["\n".join(path) for path, _ in blocks] for blocks in found]
+            frame["texts"] = [[text for _, text in blocks] for blocks in found]
+            yield frame
+
+    return pages.select("page_id", "url", host_and_path(F.col("url"))[0].alias("host"), "html").mapInPandas(
+        parse, "page_id long, url string, host string, paths array<string>, texts array<string>")
+
+
+def _blocks(paths: Iterable[str], texts: Iterable[str]) -> list[tuple[tuple[str, ...], str]]:
+    return [(tuple(path.split("\n")) if path else (), text) for path, text in zip(paths, texts)]
+
+
+def templates(parsed: DataFrame) -> DataFrame:
+    """For each ``host`` with enough pages: the hashes of its template tokens. ``parsed``: see ``page_blocks``."""
 
     def occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(host, token, page, times) for host, page, html in zip(frame["host"], frame["page"], frame["html"])
-                    for token, times in _tokens(Blocks(html or "").found).items()]
+            rows = [(host, token, page, times) for host, page, *blocks in frame.itertuples(index=False, name=None)
+                    for token, times in _tokens(_blocks(*blocks)).items()]
             out = pd.DataFrame(rows, columns=["host", "token", "page", "times"])
             out["token"] = pd.util.hash_array(out["token"].astype(object).to_numpy(), categorize=False).view("int64")
             yield out
 
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).filter(f"pages >= {LEAST_PAGES}")
-    rows = pages.select("host", F.xxhash64("page_id", "url").alias("page"), "html").mapInPandas(
+    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages")).filter(f"pages >= {LEAST_PAGES}")
+    rows = parsed.select("host", F.xxhash64("page_id", "url").alias("page"), "paths", "texts").mapInPandas(
         occurrences, "host string, token long, page long, times long")
     vectors = rows.groupBy("host", "token").agg(
         F.sum(F.xxhash64("page", "times").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("seen"))
@@ -170,14 +191,17 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of every page (``page_id``, ``url``, ``html``)."""
-    pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
+    """``page_id``, ``url`` and the main ``text`` of every page (``page_id``, ``url``, ``html``). Pages are parsed once; their
+    blocks are kept in a new folder under the shared one."""
+    folder = new_folder(pages.sparkSession, "page-blocks")
+    page_blocks(pages).write.parquet(folder)
+    parsed = pages.sparkSession.read.parquet(folder)
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             known = frame["template"].map(lambda x: set() if x is None else set(x.tolist()))
-            frame["text"] = [main_text(*x) for x in zip(frame["html"], known)]
+            frame["text"] = [main_text(_blocks(paths, texts), x) for paths, texts, x in zip(frame["paths"], frame["texts"], known)]
             yield frame[["page_id", "url", "text"]]
 
-    return pages.join(templates(pages), "host", "left").select("page_id", "url", "html", "template").mapInPandas(
+    return parsed.join(templates(parsed), "host", "left").select("page_id", "url", "paths", "texts", "template").mapInPandas(
         extract, "page_id long, url string, text string")
