@@ -25,11 +25,13 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from climaframe.llm.frames import new_folder
+from climaframe.llm.frames import checkpointed, new_folder
 from climaframe.llm.url_filter import host_and_path
 
 #: A template needs this many pages, and its tokens this share of them.
 LEAST_PAGES, LEAST_SHARE = 4, 0.5
+#: Templates with at most this many tokens together (32 MB) are sent to the pages, so that pages need no shuffle.
+MOST_SENT_TOKENS = 1 << 22
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -203,5 +205,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
             frame["text"] = [main_text(_blocks(paths, texts), x) for paths, texts, x in zip(frame["paths"], frame["texts"], known)]
             yield frame[["page_id", "url", "text"]]
 
-    return parsed.join(templates(parsed), "host", "left").select("page_id", "url", "paths", "texts", "template").mapInPandas(
+    known = checkpointed(templates(parsed))
+    if (known.agg(F.sum(F.size("template"))).first()[0] or 0) <= MOST_SENT_TOKENS:
+        known = F.broadcast(known)  # otherwise both sides are shuffled by host
+    return parsed.join(known, "host", "left").select("page_id", "url", "paths", "texts", "template").mapInPandas(
         extract, "page_id long, url string, text string")
