@@ -7,13 +7,16 @@ running a load twice adds no row twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from climaframe.operators import quality
+from climaframe.functions.calendar import month_of, year_of
+from climaframe.operators import climate, precipitation, quality
+from climaframe.operators.selection import in_region
 from climaframe.session import run_folder
 from climaframe.sources import feed
 from climaframe.sources import tables as t
 from climaframe.sources.idempotent import append_new
-from climaframe.sources.sinks import saved_table
+from climaframe.sources.sinks import saved_result, saved_table
 
 
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,3 +68,69 @@ def merge_feed_into_temperature_archive(spark: SparkSession, tables: str, archiv
         added.write.mode("append").parquet(archive)
         return spark.read.schema(t.READING_SCHEMA).parquet(archive)
     return saved_table(quality.merge_into_archive(t.temperature_readings(spark, tables), new_rows), None)
+
+
+def refresh_region_climate_report(spark: SparkSession, tables: str, archives: str | None = None,
+                                  output: str | None = None) -> DataFrame:
+    """Add the feed's new readings to both archives and publish the region's monthly climate report from them.
+
+    With ``archives`` (a folder of ``temperature_readings.parquet`` and ``precipitation_readings.parquet``), new readings are
+    appended there, so a second run adds none. Without it, the enlarged archives are written to the output folder. That folder
+    (``output`` or a new one) also receives the readings added, the rejected lines and the report, latest month first.
+    """
+    output = output or run_folder(spark, "region-report")
+    classified = _classified(spark, tables)
+    saved_table(feed.quarantine(classified), f"{output}/quarantine")
+    enlarged, added = {}, {}
+    for kind in ("temperature", "precipitation"):
+        name = f"{kind}_readings"
+        current = t.read_table(spark, archives or tables, name)
+        # Written before the archive grows: afterwards, nothing would count as new.
+        added[kind] = saved_table(quality.rows_to_add(current, feed.loaded_readings(classified, kind)), f"{output}/added/{name}")
+        if archives:
+            added[kind].write.mode("append").parquet(t.table_path(archives, name))
+            enlarged[kind] = t.read_table(spark, archives, name)
+        else:
+            enlarged[kind] = saved_table(current.unionByName(added[kind]), t.table_path(output, name))
+    region = t.region_stations(spark, tables)
+    report = region_climate_report(enlarged["temperature"], enlarged["precipitation"],
+                                   added["temperature"].unionByName(added["precipitation"]), region)
+    return saved_result(report, f"{output}/report", [F.col("year").desc(), F.col("month").desc()])
+
+
+def region_climate_report(temps: DataFrame, precip: DataFrame, added: DataFrame, region: DataFrame,
+                          years: tuple[int, int] = (1993, 2016)) -> DataFrame:
+    """year, month, avg_temp, difference from the 1950-1980 baseline, avg_precip and n_added, the number of ``added`` readings
+    of the region, for each month with a temperature or precipitation value. What a month lacks is null."""
+    warmth = climate.region_monthly_temperature(temps, region, years).join(climate.monthly_baseline(temps, region), "month", "left")
+    rain = precipitation.region_monthly_precipitation(precip, region, years)
+    news = (in_region(added, region).groupBy(year_of().alias("year"), month_of().alias("month"))
+            .agg(F.count("*").alias("n_added")))
+    return (warmth.join(rain, ["year", "month"], "full").join(news, ["year", "month"], "left")
+            .select("year", "month", "avg_temp", (F.col("avg_temp") - F.col("baseline")).alias("difference"), "avg_precip",
+                    F.coalesce("n_added", F.lit(0)).alias("n_added")))
+
+
+_TEMPERATURES = feed.MERGE_FEED_INTO_TEMPERATURE_ARCHIVE_SQL
+_PRECIPITATION = (_TEMPERATURES.replace("temperature_readings", "precipitation_readings")
+                  .replace("kind = 'temperature'", "kind = 'precipitation'"))
+
+REGION_CLIMATE_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT station FROM region_stations),
+t AS (SELECT * FROM ({_TEMPERATURES}) SEMI JOIN r USING (station)),
+p AS (SELECT * FROM ({_PRECIPITATION}) SEMI JOIN r USING (station)),
+days AS (SELECT station, date, (min(value) + max(value)) / 2 AS v FROM t WHERE value IS NOT NULL GROUP BY 1, 2),
+warmth AS (SELECT year, month, avg(v) AS avg_temp
+           FROM (SELECT year(date) AS year, month(date) AS month, station, avg(v) AS v FROM days GROUP BY 1, 2, 3) GROUP BY 1, 2),
+base AS (SELECT month, avg(avg_temp) AS baseline FROM warmth WHERE year BETWEEN 1950 AND 1980 GROUP BY 1),
+rain AS (SELECT year, month, avg(v) AS avg_precip
+         FROM (SELECT year(date) AS year, month(date) AS month, station, sum(value::DECIMAL(18,6))::DOUBLE AS v
+               FROM p WHERE value IS NOT NULL GROUP BY 1, 2, 3) GROUP BY 1, 2),
+n AS (SELECT year(date) AS year, month(date) AS month, sum(k) AS n_added
+      FROM (SELECT date, 1 AS k FROM t UNION ALL SELECT date, 1 FROM p
+            UNION ALL SELECT date, -1 FROM temperature_readings SEMI JOIN r USING (station)
+            UNION ALL SELECT date, -1 FROM precipitation_readings SEMI JOIN r USING (station)) GROUP BY 1, 2)
+SELECT year::INTEGER AS year, month::INTEGER AS month, avg_temp, avg_temp - baseline AS difference, avg_precip, n_added::BIGINT AS n_added
+FROM warmth FULL JOIN rain USING (year, month) LEFT JOIN base USING (month) LEFT JOIN n USING (year, month)
+WHERE year BETWEEN 1993 AND 2016
+"""

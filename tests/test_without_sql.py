@@ -343,3 +343,17 @@ def test_text_archive_becomes_tables(spark, scratch):
         f.write("7;2000-02-31;12:00:00;1.5;G\n")
     with pytest.raises(Exception, match="unreadable"):
         archive.load_text_archive(spark, scratch)
+
+
+def test_region_report_rerun_adds_nothing(spark, tables, scratch):
+    for name in ("temperature_readings", "precipitation_readings"):
+        t.read_table(spark, tables, name).write.parquet(t.table_path(scratch, name))
+    runs = [feed_plans.refresh_region_climate_report(spark, tables, scratch, os.path.join(scratch, run)) for run in ("first", "second")]
+    first, second = ([r.asDict() for r in run.collect()] for run in runs)
+    assert sum(r["n_added"] for r in first) > 0 and sum(r["n_added"] for r in second) == 0
+    order = [(r["year"], r["month"]) for r in spark.read.options(sep=";", header=True, inferSchema=True)
+             .csv(os.path.join(scratch, "first", "report")).collect()]
+    assert order == sorted(order, reverse=True) and len(order) == len(first)
+    for a, b in zip(*(sorted(rows, key=lambda r: (r["year"], r["month"])) for rows in (first, second))):
+        for column in ("avg_temp", "difference", "avg_precip"):
+            assert a[column] == pytest.approx(b[column])
