@@ -26,6 +26,8 @@ import datetime
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -262,10 +264,54 @@ def _dense_cumulative(sparse: DataFrame, key: str, n_segs: int) -> DataFrame:
     return filled.select(key, "seg", F.sum("n").over(w).alias("cn"), F.sum("sv").over(w).alias("csv"))
 
 
+#: Target dates that share one evaluation of the distance kernel, and points evaluated at a time.
+DATES_PER_BLOCK, POINTS_PER_BLOCK = 64, 512
+
+
+def _distance_sums_by_block(targets: DataFrame, totals: DataFrame, bandwidths: list[float], radius_km: float) -> DataFrame:
+    """target_id, n_before and the distance kernel's sums for targets at station positions.
+
+    Targets and running totals meet per block of dates. A block's totals are a matrix of stations by dates, so each pair of
+    stations has its kernel computed once per block and no pair becomes a row. A block holds at most ``DATES_PER_BLOCK``
+    targets and totals per station, however the readings are spread.
+    """
+    names = [f"{part}_d{i}" for i in range(len(bandwidths)) for part in ("num", "den")]
+
+    def sums(found: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        if found.empty or totals.empty:
+            return pd.DataFrame(columns=["target_id", "n_before", *names])
+        first = totals["seg"].min()
+        row, ids = pd.factorize(totals["station"])
+        counts, values = np.zeros((2, len(ids), totals["seg"].max() - first + 1))
+        counts[row, totals["seg"] - first], values[row, totals["seg"] - first] = totals["cn"], totals["csv"]
+        places = totals.groupby(row)[["s_lat", "s_lon"]].first().to_numpy()
+        s_lat, s_lon = np.radians(places).T
+        points, point = np.unique(found[["latitude", "longitude"]].to_numpy(), axis=0, return_inverse=True)
+        point, date = point.ravel(), (found["seg"] - first).to_numpy()
+        out = {"target_id": found["target_id"], "n_before": counts.sum(axis=0)[date].astype("int64")}
+        out.update({name: np.zeros(len(found)) for name in names})
+        for start in range(0, len(points), POINTS_PER_BLOCK):
+            lat, lon = np.radians(points[start:start + POINTS_PER_BLOCK]).T[:, :, None]
+            half = np.sin((lat - s_lat) / 2) ** 2 + np.cos(lat) * np.cos(s_lat) * np.sin((lon - s_lon) / 2) ** 2
+            km = 2 * radius_km * np.arcsin(np.sqrt(half))
+            here = np.flatnonzero((point >= start) & (point < start + POINTS_PER_BLOCK))
+            for i, h in enumerate(bandwidths):
+                kernel = np.exp(-(km / h) ** 2)
+                out[f"num_d{i}"][here] = (kernel @ values)[point[here] - start, date[here]]
+                out[f"den_d{i}"][here] = (kernel @ counts)[point[here] - start, date[here]]
+        return pd.DataFrame(out)
+
+    block = F.floor(F.col("seg") / DATES_PER_BLOCK)
+    return (targets.withColumnRenamed("prev_seg", "seg").groupBy(block.alias("block"))
+            .cogroup(totals.groupBy(block.alias("block")))
+            .applyInPandas(sums, "target_id long, n_before long, " + ", ".join(f"{name} double" for name in names)))
+
+
 def additive_terms(temps: DataFrame, stations: DataFrame, targets: DataFrame, hours: list[int] | None = None,
                    distance_bws: list[float] = (100.0,), day_bws: list[float] = (3.0,),
                    time_bws: list[float] = (10800.0,), radius_km: float = EARTH_RADIUS_KM,
-                   swap_axes: bool = False, summaries: ReadingSummaries | None = None) -> DataFrame:
+                   swap_axes: bool = False, summaries: ReadingSummaries | None = None,
+                   at_stations: bool = False) -> DataFrame:
     """The three kernel terms of the summed-kernel forecast, for several bandwidths of each kernel at once.
 
     Targets are (target_id, latitude, longitude, target_date). Returns one row per target with an earlier reading
@@ -274,6 +320,8 @@ def additive_terms(temps: DataFrame, stations: DataFrame, targets: DataFrame, ho
     (time of day). A forecast is (num_d + num_day + num_t) / (den_d + den_day + den_t) for one choice per kernel,
     so every combination of bandwidths is available without another pass. ``summaries`` from
     ``summarise_readings`` may be passed in to reuse them across calls (they must cover the targets' dates).
+    ``at_stations`` says that each target is a station's position on one day, at most one per station and day; their distance
+    sums are then taken as matrix products instead of rows of pairs.
     """
     hours = hours or target_hours()
     spark = temps.sparkSession
@@ -297,18 +345,18 @@ def additive_terms(temps: DataFrame, stations: DataFrame, targets: DataFrame, ho
     station_cum = _dense_cumulative(station_seg, "station", n_segs)
     tgt = targets.join(segs, "target_date").select("target_id", "latitude", "longitude", "target_date",
                                                    (F.col("seg") - 1).alias("prev_seg"))
-    pairs = (tgt.join(station_cum, F.col("prev_seg") == F.col("seg"))
-             .join(coords.withColumnRenamed("latitude", "s_lat").withColumnRenamed("longitude", "s_lon"), "station"))
-    if swap_axes:
-        dist = great_circle_km(F.col("s_lon"), F.col("s_lat"), F.col("longitude"), F.col("latitude"), radius_km)
+    places = coords.withColumnRenamed("latitude", "s_lat").withColumnRenamed("longitude", "s_lon")
+    if at_stations:
+        term_d = _distance_sums_by_block(tgt.drop("target_date"), station_cum.join(places, "station"), distance_bws, radius_km)
     else:
-        dist = great_circle_km(F.col("s_lat"), F.col("s_lon"), F.col("latitude"), F.col("longitude"), radius_km)
-    pairs = pairs.withColumn("dist", dist)
-    d_sums = [F.sum("cn").alias("n_before")]
-    for i, h in enumerate(distance_bws):
-        kd = gaussian(F.col("dist"), h)
-        d_sums += [F.sum(kd * F.col("csv")).alias(f"num_d{i}"), F.sum(kd * F.col("cn")).alias(f"den_d{i}")]
-    term_d = pairs.groupBy("target_id").agg(*d_sums)
+        pairs = tgt.join(station_cum, F.col("prev_seg") == F.col("seg")).join(places, "station")
+        pairs = pairs.withColumn("dist", point_distance_km(F.col("s_lat"), F.col("s_lon"), F.col("latitude"), F.col("longitude"),
+                                                           radius_km, swap_axes))
+        d_sums = [F.sum("cn").alias("n_before")]
+        for i, h in enumerate(distance_bws):
+            kd = gaussian(F.col("dist"), h)
+            d_sums += [F.sum(kd * F.col("csv")).alias(f"num_d{i}"), F.sum(kd * F.col("cn")).alias(f"den_d{i}")]
+        term_d = pairs.groupBy("target_id").agg(*d_sums)
 
     # Day term: per target date, the days inside the widest kernel's non-zero band.
     cutoff = max(_day_cutoff(h) for h in day_bws)

@@ -87,7 +87,7 @@ def test_sampled_forecast(spark, tables):
 
 
 def test_suspect_scores_rank_spikes_above_ordinary_readings(spark, tables):
-    feats = models.reading_features(t.temperature_readings(spark, tables))
+    feats = models.reading_features(t.temperature_readings(spark, tables), t.stations(spark, tables))
     held_out = F.abs(F.xxhash64("station", "date")) % 5 == 0
     model = models.fit_suspect_model(feats.where(~held_out))
     scored = models.score_suspect(model, feats.where(held_out)).join(
@@ -97,7 +97,7 @@ def test_suspect_scores_rank_spikes_above_ordinary_readings(spark, tables):
     ordinary = scored.where("abs_z_month <= 1").agg(F.avg("p_suspect")).first()[0]
     assert spikes > ordinary
     everything = t.temperature_readings(spark, tables).where(F.col("value").isNotNull()).count()
-    assert models.suspect_scores(t.temperature_readings(spark, tables)).count() == everything
+    assert models.suspect_scores(t.temperature_readings(spark, tables), t.stations(spark, tables), 2000).count() == everything
 
 
 def test_location_model_predicts_held_out_stations(spark):
