@@ -1,12 +1,14 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library.
 
 Encoding a text equals encoding its chunks one by one wherever no token can cross the cut, so each worker encodes every
-distinct chunk once and looks the rest up. Texts whose blanks make a cut unsafe are encoded whole.
+distinct chunk once and looks the rest up. Texts whose blanks make a cut unsafe, or that hold a special token of the
+vocabulary such as ``<|endoftext|>``, are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from unicodedata import is_normalized
 
@@ -47,7 +49,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Special tokens hold signs beside letters, where texts are cut: no chunk has a whole one.
+        self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         # A vocabulary that marks word ends drops blanks; a byte-level one keeps each space with the word after it.
         self.drops_blanks = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
         self.store = words.IdStore()
@@ -74,7 +77,7 @@ class Encoder:
         self.store.add([next(rest) if x is None else [t.id for t in model.tokenize(x)] for x in plain])
 
     def _unsafe(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Texts (by number) in which a run of blanks may be cut in the wrong place."""
+        """Texts (by number) in which a run of blanks may be cut in the wrong place, or a special token is cut."""
         if self.drops_blanks:
             odd = np.flatnonzero(_CONTROLS[data])
         else:
@@ -84,7 +87,9 @@ class Encoder:
                       | np.isin(padded[at], [0xE1, 0xE2, 0xE3]))
             after = _ASCII_BLANK[padded[at + 4]] | _LEADS[padded[at + 4]] | np.isin(at + 1, starts)
             odd = at[before & after]
-        return np.unique(np.searchsorted(starts, odd, "right") - 1)
+        text = data.tobytes()
+        added = [x.start() for token in self.added if token in text for x in re.finditer(re.escape(token), text)]
+        return np.unique(np.searchsorted(starts, np.append(odd, added).astype(np.int64), "right") - 1)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each run of texts: the first one's number, all their ids, and where each text starts in these."""

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from climaframe.llm import (exact_dedup, html_extraction, language, near_join, packing, piece_transducer, quality_rules,
                             token_files, tokens, toxicity, url_filter)
@@ -125,14 +126,16 @@ def test_components(spark):
 @pytest.mark.parametrize("name", [tokens.BYTE_BPE, tokens.WORD_BPE])
 def test_ids_equal_the_library_s(name):
     encoder = tokens.encoder(tokens.vocabulary_path(name))
-    made = ODD + texts()[:30] + ["Don't,stop.It's (x)…\nNew line\n\nTwo  \n three", " lead", "trail  ", "a,b;'s 12,5 %x% É.x×.é,é×,"]
+    library = Tokenizer.from_file(tokens.vocabulary_path(name))
+    made = ODD + texts()[:30] + ["a <|endoftext|>b<|endoftext|>", "<|endof", "text|> <|ENDOFTEXT|> <|startoftext|>x",
+                                 "Don't,stop.It's (x)…\nNew line\n\nTwo  \n three", " lead", "trail  ", "a,b;'s 12,5 %x% É.x×.é,é×,"]
     got = [ids[a:b].tolist() for _, ids, ends in encoder.encode(pa.array(made)) for a, b in zip(ends, ends[1:])]
-    assert got == [encoder.tokenizer.encode(x or "", add_special_tokens=False).ids for x in made]
+    assert got == [library.encode(x or "", add_special_tokens=False).ids for x in made]
 
 
 def test_packing_holds_every_token_once(docs, rows):
     path = tokens.vocabulary_path(tokens.WORD_BPE)
-    library = tokens.encoder(path).tokenizer
+    library = Tokenizer.from_file(path)
     want = Counter()
     for doc_id, text, *_ in rows:
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
@@ -170,7 +173,7 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
     path = tokens.vocabulary_path(tokens.BYTE_BPE)
     token_files.write_token_files(docs, f"{tmp_path}/ids", path, 2)
     got = token_files.read_token_files(spark, f"{tmp_path}/ids").orderBy("start").collect()
-    library, at = tokens.encoder(path).tokenizer, 0
+    library, at = Tokenizer.from_file(path), 0
     assert [r.doc_id for r in got] == sorted((r[0] for r in rows), key=lambda x: (x is not None, x))
     want = Counter((r[0], len(ids := [*library.encode(r[1] or "", add_special_tokens=False).ids, 2]),
                     zlib.crc32(np.array(ids, "<u4").tobytes())) for r in rows)
