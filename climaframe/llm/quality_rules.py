@@ -3,11 +3,12 @@
 Each document becomes a vector of transformed statistics. For every language and source, the mean and covariance of the
 half of the documents that lie closest together are estimated by concentration: measure distances, keep the closest half,
 estimate again (the minimum-covariance-determinant method). A document is rejected if its Mahalanobis distance to its group
-is beyond the limit. All of it is SQL expressions and grouped aggregates over rows of a few numbers; a group is never
+is beyond the limit. Documents of a group too small for estimates are judged against those of their language, and of all
+documents if that is small too. All of it is SQL expressions and grouped aggregates over rows of a few numbers; a group is never
 gathered, whatever its size.
 
-Null texts have no words and fail the base rules. Rows without a language or source form groups of their own. Groups with
-too few documents reject none.
+Null texts have no words and fail the base rules. Rows without a language or source form groups of their own. If there are
+too few documents altogether, only the base rules reject any.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from climaframe.llm.frames import checkpointed
+from climaframe.llm.frames import checkpointed, small_side
 
 WINDOW_WORDS = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
@@ -72,35 +73,56 @@ def _with_inverse_factor(shape: DataFrame, n: int) -> DataFrame:
     return shape.select("_group", *(f"m{i}" for i in range(n)), *(f"w{i}{j}" for i in range(n) for j in range(i + 1)))
 
 
+def _with_groups(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows``, each once for every ``_group`` whose estimates it takes part in. Groups share the columns ``by``, or the first
+    of these, or none; ``_own`` is the narrowest of a row's groups that is large enough, null if none is."""
+    last = len(by)
+    keys = [f"_k{n}" for n in range(last + 1)]
+    rows = checkpointed(rows.withColumns({key: F.xxhash64(F.lit(n), *(
+        [F.to_json(F.struct(*by[:n]), {"ignoreNullFields": "false"})] if n else [])) for n, key in enumerate(keys)}))
+    groups = level = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias(f"_size{last}")))
+    for n in reversed(range(last)):
+        level = checkpointed(level.groupBy(*keys[:n + 1]).agg(
+            F.sum(f"_size{n + 1}").alias(f"_size{n}"), F.min(f"_size{n + 1}").alias(f"_least{n}")))
+        groups = groups.join(small_side(level.drop(*keys[:n])), keys[n])
+    large = lambda n: F.col(f"_size{n}") >= LEAST_GROUP
+    # A wider group is estimated only if a part of it is too small.
+    used = [F.when(large(n) & (F.lit(True) if n == last else F.col(f"_least{n}") < LEAST_GROUP), F.col(keys[n])) for n in range(last + 1)]
+    groups = checkpointed(groups.select(keys[last], F.coalesce(*(F.when(large(n), F.col(keys[n])) for n in reversed(range(last + 1)))).alias("_own"),
+                                        F.array_compact(F.array(*used)).alias("_groups")))
+    return rows.join(small_side(groups), keys[last]).drop(*keys).withColumn("_group", F.explode_outer("_groups")).drop("_groups")
+
+
 def with_distances(rows: DataFrame, columns: dict[str, float], by: list[str]) -> DataFrame:
     """``rows`` with ``distance``: the squared robust distance of ``columns`` (with their smallest deviations) from the group
-    that the columns ``by`` name; null in small groups."""
+    that the columns ``by`` name, or from a wider one that shares fewer of them if that is small; null if all are."""
     names, kept = list(columns), rows.columns
-    groups = F.struct(*by)
-    rows = checkpointed(rows.withColumn("_group", F.xxhash64(F.to_json(groups, {"ignoreNullFields": "false"}))))
+    rows = _with_groups(rows, by)
     median = lambda c: F.percentile_approx(c, 0.5, 1000)
     # The first half: closest to the medians, each statistic measured by its own spread.
     centre = rows.groupBy("_group").agg(F.count("*").alias("size"), *(median(c).alias(f"m_{c}") for c in names),
                                         *((F.percentile_approx(c, 0.75, 1000) - F.percentile_approx(c, 0.25, 1000)).alias(f"s_{c}") for c in names))
-    centre = centre.filter(f"size >= {LEAST_GROUP}").drop("size")
+    centre = small_side(checkpointed(centre.filter(f"size >= {LEAST_GROUP}").drop("size")))
     near = lambda c: F.pow((F.col(c) - F.col(f"m_{c}")) / F.greatest(F.col(f"s_{c}"), F.lit(columns[c])), F.lit(2.0))
     measured = rows.join(centre, "_group", "left").withColumn("distance", reduce(lambda a, b: a + b, map(near, names)))
     for _ in range(CONCENTRATIONS):
-        measured = measured.select(*kept, "_group", "distance")
-        half = measured.groupBy("_group").agg(median("distance").alias("half"))
+        measured = measured.select(*kept, "_own", "_group", "distance")
+        half = small_side(checkpointed(measured.groupBy("_group").agg(median("distance").alias("half"))))
         closest = measured.join(half, "_group").filter(F.col("distance") <= F.col("half"))
         pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
         shape = closest.groupBy("_group").agg(
             *(F.avg(c).alias(f"m{i}") for i, c in enumerate(names)),
             *((F.covar_pop(names[i], names[j]) + (columns[names[i]] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i, j in pairs))
-        shape = checkpointed(_with_inverse_factor(checkpointed(shape), len(names)))
+        shape = small_side(checkpointed(_with_inverse_factor(checkpointed(shape), len(names))))
         axis = lambda i: reduce(lambda a, b: a + b, (F.col(f"w{i}{j}") * (F.col(names[j]) - F.col(f"m{j}")) for j in range(i + 1)))
         measured = rows.join(shape, "_group", "left").withColumn(
             "distance", reduce(lambda a, b: a + b, (F.pow(axis(i), F.lit(2.0)) for i in range(len(names)))))
     # The closest half is narrower than the whole; distances are scaled so that their median is that of a normal group.
     normal = len(names) * (1 - 2 / (9 * len(names))) ** 3
-    scale = checkpointed(measured.groupBy("_group").agg(F.greatest(median("distance") / normal, F.lit(1.0)).alias("scale")))
-    return measured.join(scale, "_group").withColumn("distance", F.col("distance") / F.col("scale")).select(*kept, "distance")
+    scale = small_side(checkpointed(measured.groupBy("_group").agg(
+        F.greatest(median("distance") / normal, F.lit(1.0)).alias("scale"))))
+    measured = measured.filter(F.col("_own").eqNullSafe(F.col("_group")))
+    return measured.join(scale, "_group", "left").withColumn("distance", F.col("distance") / F.col("scale")).select(*kept, "distance")
 
 
 def judge(docs: DataFrame) -> DataFrame:

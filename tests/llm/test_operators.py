@@ -230,6 +230,16 @@ def test_robust_distance_finds_planted_outliers(spark):
     assert np.quantile([distance[k] for k in range(400)], 0.99) < 20
 
 
+def test_documents_of_small_groups_are_judged(spark):
+    rng = random.Random(7)
+    text = lambda sign="": " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) + sign for _ in range(80))
+    groups = [("en", "large")] * 120 + [("en", "small")] * 8 + [("de", "small")] * 8 + [(None, None)] * 8
+    rows = [(k, text(), *group) for k, group in enumerate(groups)]
+    signs = [(1000 + k, text("$%&"), *group) for k, group in enumerate(sorted(set(groups), key=str))]
+    got = quality_rules.judge(spark.createDataFrame(rows + signs, "doc_id long, text string, lang string, source string")).collect()
+    assert Counter((r.doc_id, r.kept) for r in got) == Counter((k, k < 1000) for k, *_ in rows + signs)
+
+
 INSULTS = ["blockhead", "scoundrel", "nitwit"]
 
 
