@@ -2,7 +2,8 @@
 
 The lexicon is learned from labelled texts: words, and stems of words that vary in their endings, which occur in toxic
 texts and hardly ever in others. It is kept as a trie. A Levenshtein automaton of one edit, intersected with that trie and
-made deterministic as words are read, finds whole terms that are misspelled; most words leave it after a few letters.
+made deterministic as words are read, finds whole terms that are misspelled; most words leave it after a few letters. Digits
+and signs inside a word count as edits too, so that disguised terms are found.
 
 Each term, and each term's misspellings, has the log-odds that the labelled texts give it. Terms that a text only quotes
 (they stand between quotation marks, or after a word that reports speech) count for little. A text's score is the
@@ -39,6 +40,8 @@ QUOTED_WEIGHT = 0.2
 REPORTING = {"said", "says", "wrote", "writes", "called", "quote", "quoted", "word", "term", "dijo", "escribió", "palabra",
              "sagte", "schrieb", "wort", "dit", "écrit", "mot"}
 _LETTERS = re.compile(r"[^\W\d_]+")
+_BLANK_WORDS = re.compile(r"[^\t-\r ]+")
+_OUTER = re.compile(r"^[\W_]+|[\W_]+$")
 _MARKS = re.compile(r"[\"“”„«»‹›]")
 
 
@@ -112,6 +115,12 @@ def _words_of(text: str | None) -> set[str]:
     return {x for x in _LETTERS.findall((text or "").lower()) if len(x) >= SHORTEST}
 
 
+def _spellings(word: str) -> list[str]:
+    """What a word between blanks may spell: each run of letters in it, and all of it but the signs around it."""
+    found, whole = _LETTERS.findall(word.lower()), _OUTER.sub("", word.lower())
+    return found if whole in found else [*found, whole]
+
+
 def _pieces(word: str) -> list[str]:
     """The stems of a word, and the word itself as a whole one."""
     return [word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1)] + [word + "$"]
@@ -151,7 +160,7 @@ class ToxicityModel:
     def _learn(self, texts: list[str], leads: np.ndarray) -> None:
         match, weights = self.automaton.match, self.weights
         for text in texts:
-            hits = [match(x) for x in _LETTERS.findall(text.lower())]
+            hits = [match(x) for x in _spellings(text)]
             self.found.append(max((x for x in hits if x >= 0 and weights[x] > 0), key=weights.__getitem__, default=-1))
 
     def _context_weight(self, chunks: words.Chunks, k: int, low: int, high: int) -> float:
@@ -219,7 +228,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         terms.append(term)
 
     automaton = Automaton(terms)
-    hits = _counted(texts, lambda text: (str(x) for x in map(automaton.match, _words_of(text)) if x >= 0))
+    spelled = lambda text: {x for word in _BLANK_WORDS.findall(text or "") for x in _spellings(word) if len(x) >= SHORTEST}
+    hits = _counted(texts, lambda text: (str(x) for x in map(automaton.match, spelled(text)) if x >= 0))
     seen = {(int(r.feature), r.toxic): r.n for r in hits.collect()}
     weights = []
     for k in range(len(terms)):

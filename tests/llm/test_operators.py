@@ -267,6 +267,8 @@ def test_toxicity(spark):
     assert [int(x >= 0.5) for x in scores[:len(truth)]] == truth
     assert scores[-5] >= 0.5 > scores[-4]
     assert all(0 <= x < 0.5 for x in scores[-3:])
+    disguised = ["You bl0ckhead, (nit*wit)! ba le", "sc0undrel and nit-wit.", "ba1le to*mi (ru-ba), 12 * le"]  # made up for the test
+    assert [int(x >= 0.5) for x in model.scores(pa.array(disguised))] == [1, 1, 0]
     assert toxicity.learn_toxicity(docs, labels.filter("toxic = 0")).scores(pa.array(["blockhead"]))[0] < 0.5
     assert docs.select(toxicity.toxicity(model, "text").alias("score")).filter("score >= 0.5").count() == sum(y for *_, y in rows)
 
