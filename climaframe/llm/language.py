@@ -6,6 +6,9 @@ last two are priors smoothed in steps: a host's distribution leans on that of it
 all rows, so a host with few pages follows its surroundings and a large one its own record. The distributions are grouped
 sums of what text and declaration say about each row; no host is ever gathered in one task.
 
+A text is accepted only if it is about as likely as the language's own texts are, each measured against all others: texts in
+a language that nobody labelled, and letters without sense, are far less likely, whichever known language is nearest.
+
 A text without letters has no likelihood of its own and takes what the other evidence gives; it is not accepted. Null
 hosts, suffixes and declarations are one group, or no evidence.
 """
@@ -23,8 +26,8 @@ from climaframe.llm.frames import array_total, checkpointed
 
 #: At most about this many labelled texts of each language are learned from, chosen by a hash of their ids.
 SAMPLE_TEXTS = 3000
-#: A language needs this share of the labelled texts.
-LEAST_SHARE = 0.005
+#: A language is learned if this many labelled texts have it.
+LEAST_TEXTS = 20
 BINS = 1 << 15
 #: A text counts as no more than this many independent trigrams.
 MOST_EVIDENCE = 60
@@ -33,6 +36,9 @@ DECLARED_RIGHT = 0.9
 #: Rows of its surroundings that a host's or suffix's own record is weighed against.
 HOST_WEIGHT, SUFFIX_WEIGHT = 20.0, 100.0
 LEAST_PROBABILITY = 0.5
+#: How much less likely than usual a text may be, per trigram: ``MIXED`` for menus and quotes in other languages, and some
+#: deviations (the language's own, at least ``LEAST_SPREAD`` for one trigram).
+MIXED, MOST_DEVIATIONS, LEAST_SPREAD = 2.5, 3.0, 1.0
 
 _KEPT = np.arange(256, dtype=np.int64)
 _KEPT[65:91] += 32
@@ -49,14 +55,17 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 
 class LanguageModel:
-    """``table``: log-probabilities of trigram bins (rows) by language (columns)."""
+    """``table``: log-probabilities of trigram bins (rows) by language (columns). ``usual``: for each language, the log-likelihood
+    per trigram of its own texts, and how far one trigram deviates; a language without them accepts no text."""
 
-    def __init__(self, languages: list[str], table: np.ndarray):
+    def __init__(self, languages: list[str], table: np.ndarray, usual: dict[str, tuple[float, float]] | None = None):
         self.languages, self.table = languages, table
+        self.usual = [(usual or {}).get(x, (float("inf"), LEAST_SPREAD)) for x in languages]
 
     def likelihoods(self, column: pa.Array) -> np.ndarray:
-        """Log-likelihoods of each text, scaled down for long texts; zeros for texts without letters."""
-        out = np.zeros((len(column), len(self.languages)))
+        """Log-likelihoods of each text, scaled down for long texts, and last the number of trigrams they stand for; zeros for
+        texts without letters."""
+        out = np.zeros((len(column), len(self.languages) + 1))
         data, starts = words.text_spans(column)
         for i, j in words.slices(starts):
             part, at = data[starts[i]:starts[j]], starts[i:j + 1] - starts[i]
@@ -69,16 +78,16 @@ class LanguageModel:
             if len(places):
                 full = np.flatnonzero(n)
                 sums = np.add.reduceat(self.table[bins[places]], ends[:-1][full], dtype=np.float64)
-                out[i + full] = sums * np.minimum(1, MOST_EVIDENCE / n[full])[:, None]
+                out[i + full, :-1] = sums * np.minimum(1, MOST_EVIDENCE / n[full])[:, None]
+                out[i + full, -1] = np.minimum(n[full], MOST_EVIDENCE)
         return out
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """A model from texts with a known language (``text``, ``lang``)."""
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).filter(
-        F.col("n") > 0).orderBy(F.desc("n"), "lang").limit(round(1 / LEAST_SHARE)).collect()}
-    languages = sorted(x for x, n in sizes.items() if n >= LEAST_SHARE * sum(sizes.values()))
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_TEXTS).collect()}
+    languages = sorted(sizes)
     if not languages:
         return LanguageModel(["und"], np.zeros((BINS, 1), np.float32))
     number = {x: k for k, x in enumerate(languages)}
@@ -92,13 +101,35 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
                 total[number[lang]] += np.bincount(bins[bins >= 0], minlength=BINS)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
 
-    share = F.lit(0.0)
-    for lang in languages:
-        share = F.when(F.col("lang") == lang, SAMPLE_TEXTS / sizes[lang]).otherwise(share)
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, SAMPLE_TEXTS / sizes[lang])))
+    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.coalesce(shares[F.col("lang")], F.lit(0.0)) * 1_000_003)
     counts = array_total(sample.mapInArrow(count, "counts binary"))
-    counts = (np.zeros(len(languages) * BINS) if counts is None else counts).reshape(len(languages), BINS) + 0.5
-    return LanguageModel(languages, np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32))
+    counts = (np.zeros(len(languages) * BINS, np.int64) if counts is None else counts).reshape(len(languages), BINS)
+    # Bins not seen get as much together as the number of different bins seen suggests, so small samples are not drowned.
+    totals, seen = counts.sum(1), np.maximum(1, (counts > 0).sum(1))
+    table = np.log((counts + seen[:, None] / BINS) / (totals + seen)[:, None])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How likely each text is by the others of its language."""
+        for batch in batches:
+            data, starts = words.text_spans(batch.column("text"))
+            rows = []
+            for k, lang in enumerate(batch.column("lang").to_pylist()):
+                bins, x = _trigrams(data[starts[k]:starts[k + 1]]), number[lang]
+                found, own = np.unique(bins[bins >= 0], return_counts=True)
+                if n := int(own.sum()):
+                    rest = counts[x, found] - own
+                    others = max(1, int(seen[x] - (rest == 0).sum()))
+                    value = own @ np.log((rest + others / BINS) / (totals[x] - n + others)) / n
+                    rows.append({"lang": lang, "value": float(value), "evidence": float(min(n, MOST_EVIDENCE))})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("lang", pa.string()), ("value", pa.float64()), ("evidence", pa.float64())]))
+
+    measured = checkpointed(sample.mapInArrow(measure, "lang string, value double, evidence double"))
+    middle = checkpointed(measured.groupBy("lang").agg(F.percentile_approx("value", 0.5, 1000).alias("middle")))
+    deviation = F.abs(F.col("value") - F.col("middle")) * F.sqrt("evidence")
+    usual = measured.join(F.broadcast(middle), "lang").groupBy("lang", "middle").agg(
+        (1.4826 * F.percentile_approx(deviation, 0.5, 1000)).alias("spread")).collect()
+    return LanguageModel(languages, table.T.astype(np.float32), {r.lang: (r.middle, max(r.spread, LEAST_SPREAD)) for r in usual})
 
 
 def _normalised(weights: Column) -> Column:
@@ -113,8 +144,8 @@ def _sums(column: str, n: int) -> Column:
 
 
 def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Column, suffix: Column, host: Column) -> DataFrame:
-    """``rows`` with ``language``, ``probability`` and ``accepted`` (there is text, and one language is likelier than all
-    others together)."""
+    """``rows`` with ``language``, ``probability`` and ``accepted`` (one language is likelier than all others together,
+    and the text about as likely as that language's own)."""
     n = len(model.languages)
 
     @F.arrow_udf("array<double>")
@@ -126,7 +157,7 @@ def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Colu
     wrong = float(np.log((1 - DECLARED_RIGHT) / max(1, n - 1) + 1e-9))
     declaration = F.transform(named, lambda x: F.when(~F.array_contains(named, said) | said.isNull(), 0.0).when(
         x == said, float(np.log(DECLARED_RIGHT))).otherwise(wrong))
-    own = rows.withColumn("_text", likelihoods(text)).withColumn("_said", F.zip_with("_text", declaration, lambda a, b: a + b)) \
+    own = rows.withColumn("_read", likelihoods(text)).withColumn("_text", F.slice("_read", 1, n)).withColumn("_said", F.zip_with("_text", declaration, lambda a, b: a + b)) \
         .withColumn("_suffix", F.coalesce(suffix, F.lit(""))).withColumn("_host", F.coalesce(host, F.lit("")))
     # What text and declaration say of each row, added up by host, then by suffix, then over all.
     hosts = own.select("_suffix", "_host", _normalised(F.col("_said")).alias("_p")).groupBy("_suffix", "_host").agg(
@@ -142,6 +173,10 @@ def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Colu
     fused = own.join(priors, ["_suffix", "_host"], "left").withColumn(
         "_p", _normalised(F.zip_with("_said", "_prior", lambda a, b: a + F.log(b))))
     best = F.array_max("_p")
-    return fused.withColumn("probability", best).withColumn("language", named[F.array_position("_p", best).cast("int") - 1]) \
-        .withColumn("accepted", (best > LEAST_PROBABILITY) & (F.array_min("_text") < 0)) \
+    at = F.array_position("_p", best).cast("int") - 1
+    middle, spread = (F.array(*(F.lit(float(x[k])) for x in model.usual))[at] for k in (0, 1))
+    evidence = F.col("_read")[n]
+    usual = F.col("_text")[at] >= evidence * (middle - MIXED) - MOST_DEVIATIONS * spread * F.sqrt(evidence)
+    return fused.withColumn("probability", best).withColumn("language", named[at]) \
+        .withColumn("accepted", (best > LEAST_PROBABILITY) & (evidence > 0) & usual) \
         .select(*(F.col(f"`{c}`") for c in rows.columns), "language", "probability", "accepted")

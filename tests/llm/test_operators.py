@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from climaframe.llm import (exact_dedup, html_extraction, language, near_join, packing, piece_transducer, quality_rules,
@@ -308,6 +309,19 @@ def test_language(spark):
     assert language.learn_languages(frame.filter("doc_id < 0")).languages == ["und"]
 
 
+def test_rare_and_unknown_languages(spark):
+    rng = random.Random(5)
+    parts = {"aa": ["sha", "lom", "ki"], "bb": ["tre", "vou", "né"], "unlabelled": ["gur", "wip", "ozd"], "gibberish": "abcdefghijklmnopqrstuvwxyz"}
+    text = lambda x, n=20: " ".join("".join(rng.choice(parts[x]) for _ in range(4)) for _ in range(n))
+    labelled = spark.createDataFrame([(text(x), x) for x in ["aa"] * 5000 + ["bb"] * 20], "text string, lang string")
+    model = language.learn_languages(labelled)
+    assert model.languages == ["aa", "bb"]
+    rows = spark.createDataFrame([(x, text(x)) for x in parts for _ in range(20)], "truth string, text string")
+    found = language.identify(rows, model, rows["text"], *[F.lit(None).cast("string")] * 3).collect()
+    assert all(r.accepted == (r.truth in ("aa", "bb")) for r in found)
+    assert all(r.language == r.truth for r in found if r.accepted)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <header><a href="/">Site name</a></header><nav><ul><li><a>Menu {k}</a></ul></nav><div class="cookie-notice">Take cookies?</div>
 <{box}><h1>Title  {k}</h1><p><b>First &amp; <i>last</i> {k}.<br>More<p>Second\n line {k}<ul><li>One {k}<li>Two {k}</ul>
