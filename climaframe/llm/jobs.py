@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from climaframe.llm import (exact_dedup, html_extraction, language, near_join, packing, piece_transducer, quality_rules,
-                            token_files, tokens, toxicity, url_filter)
+from climaframe.llm import (exact_dedup, hard_negatives, html_extraction, language, near_join, packing, piece_transducer,
+                            quality_rules, ranked_search, sharding, token_files, tokens, toxicity, url_filter)
 from climaframe.llm.frames import new_folder
 
 #: Every fifth document by the checksum of its id is held out, so that accuracy can be measured.
@@ -88,3 +88,23 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_folder(spark, "token-files")
     token_files.write_token_files(table(spark, tables, "documents"), folder, tokens.vocabulary_path(tokens.BYTE_BPE), end_id=2)
     return token_files.read_token_files(spark, folder)
+
+
+def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document in eight equal shards, and the shard it would have among nine."""
+    shards = dict.fromkeys(range(8), 1.0)
+    placed = sharding.place(table(spark, tables, "documents"), shards, grown=shards | {8: 1.0})
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def mined_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh has the next label in place of its own, so that some vectors lie
+    among those of another label."""
+    vectors = table(spark, tables, "embeddings").select(
+        "vec_id", "embedding", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
+    return hard_negatives.hard_negatives(hard_negatives.usable(vectors), F.col("vec_id") % 100 == 0)
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, tables, "documents"), table(spark, tables, "benchmark"))

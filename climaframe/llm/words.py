@@ -112,6 +112,21 @@ def led_by_space_runs(data: np.ndarray, starts: np.ndarray) -> Chunks:
     return Chunks(data, starts, begins, _BYTE_KEYS, salt_first=True)
 
 
+#: Digits, ASCII letters, and all bytes of other characters.
+_TERM_BYTES = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+_TERM_KEYS = np.where(_TERM_BYTES, _BYTE_KEYS[_FOLD], np.uint64(0))
+
+
+def search_terms(data: np.ndarray, starts: np.ndarray) -> Chunks:
+    """Runs of digits, letters and characters beyond ASCII; hashes ignore all else and the case of A-Z."""
+    term = _TERM_BYTES[data]
+    begins = term.copy()
+    begins[1:] &= ~term[:-1]
+    heads = _heads(data, starts)
+    begins[heads] = term[heads]
+    return Chunks(data, starts, begins, _TERM_KEYS)
+
+
 _LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _SIGNS = np.isin(np.arange(256), [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])
 
