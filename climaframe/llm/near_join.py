@@ -7,7 +7,8 @@ connected by links share a component. The join is exact:
    link if they share a shingle in their prefixes (the first fifth in that order).
 2. Documents with equal sets are one set. Sets of equal prefix and size are one group, which enters the join once.
 3. Groups that meet at a prefix shingle are paired, if their sizes and the places of that shingle leave enough overlap
-   possible. The sets in the groups left are compared in full, from their texts.
+   possible. Their sets are first compared by a bitmap in which each shingle flips one bit: two sets differ in at least as many
+   shingles as their bitmaps differ in bits. Only pairs that can still link are compared in full, from their texts.
 4. Shingles where many groups meet are not paired. Their sets are dealt into parts, and each pair of parts is searched
    link by link: a set that has been reached is never compared again, so a large family of near copies costs about one
    comparison for each member and yields a spanning tree instead of all pairs.
@@ -33,7 +34,9 @@ from climaframe.llm.frames import array_total, checkpointed, small_side
 SHINGLE_WORDS = 5
 PERCENT = 80
 #: Size of the table of shingle counts (two to this power).
-ORDER_BITS = 19
+ORDER_BITS = 20
+#: Bits of a set's bitmap (two to this power).
+FLIP_BITS = 11
 #: Up to this many groups at one shingle are paired; more are searched in parts of ``PART_SETS`` sets.
 PAIRED_GROUPS = 48
 PART_SETS = 2000
@@ -86,14 +89,19 @@ def shingle_ranks(docs: DataFrame) -> np.ndarray:
     return np.zeros(1 << ORDER_BITS, np.uint8) if total is None else total
 
 
+def flips(own: np.ndarray) -> bytes:
+    """The bitmap of a set of shingles."""
+    return np.packbits(np.bincount((own >> np.uint64(64 - FLIP_BITS)).astype(np.int64), minlength=1 << FLIP_BITS) & 1).tobytes()
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """For each document: ``n_shingles``, ``set_id``, ``group_id`` and the ``prefix`` of its set."""
+    """For each document: ``n_shingles``, ``set_id``, ``group_id``, and the bitmap (``flips``) and ``prefix`` of its set."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_ranks(docs))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = counts.value
         for batch in batches:
-            sizes, sets, groups, prefixes = [], [], [], []
+            sizes, sets, groups, bitmaps, prefixes = [], [], [], [], []
             for _, own in shingle_sets(batch.column("text")):
                 n = len(own)
                 rare = np.argsort(often[(own >> np.uint64(64 - ORDER_BITS)).astype(np.int64)], kind="stable")
@@ -101,14 +109,15 @@ def sketches(docs: DataFrame) -> DataFrame:
                 sizes.append(n)
                 sets.append(_digest(own))
                 groups.append(_digest(prefix, np.array([n])))
+                bitmaps.append(flips(own))
                 prefixes.append(prefix.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                 pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "group_id", "prefix"])
+                 pa.array(groups, pa.int64()), pa.array(bitmaps, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "group_id", "flips", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_id long, group_id long, prefix array<long>")
+        sketch, "doc_id long, n_shingles long, set_id long, group_id long, flips binary, prefix array<long>")
 
 
 def _least_overlap(a: str, b: str):
@@ -116,6 +125,25 @@ def _least_overlap(a: str, b: str):
     return F.ceil((F.col(a) + F.col(b)) * PERCENT / (100 + PERCENT) - 1e-9)
 
 
+def _possible_pairs(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of sets whose bitmaps leave enough overlap possible."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ours, theirs = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for x in ("flips_a", "flips_b"))
+            apart = np.bitwise_count(ours ^ theirs).sum(1, dtype=np.int64)
+            together = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            # Overlap is (together - apart) / 2 at most, and the union is what remains of both.
+            links = 100 * (together - apart) >= PERCENT * (together + apart)
+            yield batch.select(["a", "b"]).filter(pa.array(links))
+
+    paired = pairs.select(F.col("a").alias("paired_id")).union(pairs.select("b")).distinct()
+    known = (sketched.join(small_side(paired), F.col("set_id") == F.col("paired_id"), "left_semi")
+             .groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("flips").alias("flips")))
+    ours, theirs = (known.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("flips").alias(f"flips_{x}")) for x in "ab")
+    return pairs.join(ours, "a").join(theirs, "b").mapInArrow(possible, "a long, b long")
+
+
 def _set_bodies(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of the sets in ``wanted`` (``set_id``, and ``doc_id`` of a document that has it)."""
 
@@ -202,6 +230,7 @@ def links(docs: DataFrame, sketched: DataFrame, narrow: DataFrame) -> DataFrame:
     left, right = (member.select(F.col("set_id").alias(x), F.col("group_id").alias(f"group_id_{x}")) for x in "ab")
     inside = left.join(right, F.col("group_id_a") == F.col("group_id_b")).filter("a < b").select("a", "b")
     pairs = checkpointed(pairs.join(left, "group_id_a").join(right, "group_id_b").select("a", "b").union(inside))
+    pairs = checkpointed(_possible_pairs(pairs, narrow))
     # Crowded shingles at which the same groups meet need one search.
     crowded = met.filter(f"groups > {PAIRED_GROUPS}")
     once = crowded.groupBy("token").agg(F.sum(F.xxhash64("group_id").cast("decimal(38,0)")).alias("who"), F.count("*").alias("n")) \

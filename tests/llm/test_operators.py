@@ -352,3 +352,13 @@ def test_url_rules(spark):
     assert got[3][:3] == ("net", "", None) and got[4][:3] == got[5][:3] == ("", "", None) and got[6][:2] == ("b:", "//c/d")
     assert got[7][:3] == ("x.org", "", None) and {x[3] for x in got.values()} <= {"allow", "block"}
     assert {r.verdict for r in url_filter.judge(rows.filter("page_id = 4"), rules).collect()} == {"allow"}
+
+
+def test_bitmaps_never_differ_more_than_sets():
+    rng = np.random.default_rng(6)
+    for n in (1, 5, 300, 9000):
+        a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
+        for changed in (0, 1, n // 5, n):
+            b = np.unique(np.append(a[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64)))
+            ours, theirs = (np.frombuffer(near_join.flips(x), np.uint8) for x in (a, b))
+            assert np.bitwise_count(ours ^ theirs).sum() <= len(np.setxor1d(a, b))
