@@ -35,6 +35,8 @@ SHORTEST, LONGEST = 4, 16
 SHORTEST_EDITED = 5
 #: How often a term is taken to be misspelled; log-odds below ``LEAST_ODDS`` do not count.
 MISSPELLED_SHARE, LEAST_ODDS = 0.02, math.log(5)
+#: So many counts are kept by a task before it sends them on.
+HELD_COUNTS = 1 << 16
 CONTEXT_WORDS = 6
 QUOTED_WEIGHT = 0.2
 REPORTING = {"said", "says", "wrote", "writes", "called", "quote", "quoted", "word", "term", "dijo", "escribió", "palabra",
@@ -129,15 +131,21 @@ def _pieces(word: str) -> list[str]:
 def _counted(texts: DataFrame, features) -> dict:
     """In how many texts each feature occurs, by class; ``features(text)`` gives those of one text."""
 
+    def send(counts: Counter) -> pa.RecordBatch:
+        found, toxic = zip(*counts) if counts else ((), ())
+        columns = [pa.array(found, pa.string()), pa.array(toxic, pa.int32()), pa.array(list(counts.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["feature", "toxic", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {0: Counter(), 1: Counter()}
+        counts = Counter()
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                counts[toxic].update(set(features(text)))
-        rows = [(x, toxic, n) for toxic in counts for x, n in counts[toxic].items()]
-        yield pa.RecordBatch.from_pylist([dict(zip(("feature", "toxic", "n"), row)) for row in rows], schema)
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                counts.update((x, toxic) for x in set(features(text.as_py())))
+                if len(counts) >= HELD_COUNTS:
+                    yield send(counts)
+                    counts.clear()
+        yield send(counts)
 
-    schema = pa.schema([("feature", pa.string()), ("toxic", pa.int32()), ("n", pa.int64())])
     return texts.select("text", "toxic").mapInArrow(count, "feature string, toxic int, n long") \
         .groupBy("feature", "toxic").agg(F.sum("n").alias("n"))
 
@@ -198,7 +206,7 @@ class ToxicityModel:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers. Rows without an id or a
-    label are left out; of contradicting labels the toxic one counts. Without toxic examples no term is learned."""
+    label are left out; of contradicting labels for an id or a text the toxic one counts. Without toxic examples no term is learned."""
     classes = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sizes = {r.toxic: r.n for r in classes.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(1):
@@ -207,7 +215,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = classes.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
     # The sample is bounded, so it is sent to the texts and not the texts to it.
     texts = checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                         .dropDuplicates(["text"]).select("text", "toxic"))
+                         .groupBy("text").agg(F.max("toxic").alias("toxic")))
     n = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic_n, clean_n = n.get(1, 0), n.get(0, 0)
 
