@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from climaframe.llm import words
-from climaframe.llm.frames import array_total, checkpointed
+from climaframe.llm.frames import array_total, checkpointed, small_side
 
 #: At most about this many labelled texts of each language are learned from, chosen by a hash of their ids.
 SAMPLE_TEXTS = 3000
@@ -170,7 +170,8 @@ def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Colu
     near = lean("_of_suffix", F.col("_suffix_rows"), SUFFIX_WEIGHT, general).alias("_near")
     priors = hosts.join(suffixes.select("_suffix", near), "_suffix")
     priors = priors.select("_suffix", "_host", lean("_of_host", F.col("_rows"), HOST_WEIGHT, F.col("_near")).alias("_prior"))
-    fused = own.join(priors, ["_suffix", "_host"], "left").withColumn(
+    # With few hosts, the priors go to the texts and no text is shuffled.
+    fused = own.join(small_side(priors), ["_suffix", "_host"], "left").withColumn(
         "_p", _normalised(F.zip_with("_said", "_prior", lambda a, b: a + F.log(b))))
     best = F.array_max("_p")
     at = F.array_position("_p", best).cast("int") - 1

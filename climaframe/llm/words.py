@@ -10,6 +10,7 @@ is a slice of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,9 @@ def _position_keys(n: int) -> np.ndarray:
 
 def text_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column, and where each text starts in them (with the end as last entry); null is empty."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
     _, offsets, data = column.buffers()
     starts = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -173,11 +176,12 @@ class ChunkCache:
     """Codes for chunks: ``codes`` gives each chunk of a slice its code and calls ``learn(texts, firsts)`` once for those
     not known yet, in order of their new codes. The table is direct-mapped (a clash makes a chunk be learned again, no
     more) and forgets everything beyond ``most`` codes, so its memory is bounded; ``forget`` then drops what
-    ``learn`` stored."""
+    ``learn`` stored. ``learn`` is a method of the cache's owner, which the cache does not keep alive: both are freed as soon as
+    a task is done with the owner."""
 
     def __init__(self, learn: Callable[[list[str], np.ndarray], None], forget: Callable[[], None],
                  bits: int = 21, most: int = 1 << 21):
-        self.learn, self.forget, self.most = learn, forget, most
+        self.learn, self.forget, self.most = WeakMethod(learn), forget, most
         self.shift = np.uint64(64 - bits)
         self.keys = np.zeros(1 << bits, np.uint64)
         self.known = np.zeros(1 << bits, np.int32)
@@ -197,7 +201,7 @@ class ChunkCache:
             new = missed[where]
             leads = np.isin(new, chunks.first[:-1], assume_unique=False)
             data, cuts = chunks.data.tobytes(), chunks.cuts
-            self.learn([data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[new].tolist(), cuts[new + 1].tolist())], leads)
+            self.learn()([data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[new].tolist(), cuts[new + 1].tolist())], leads)
             codes[missed] = self.n + back
             self.keys[slot[new]] = h[new]
             self.known[slot[new]] = self.n + np.arange(len(new), dtype=np.int32)
