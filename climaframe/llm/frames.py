@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from climaframe.session import enable_checkpoints, shared_root
 
 
+#: Texts are sent to Python in batches of about this size, whatever their lengths; else 10,000 rows would be one batch.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder, so lost executors cost no rerun."""
-    enable_checkpoints(df.sparkSession)
+    """``df`` computed once and kept in the cluster's shared checkpoint folder, so lost executors cost no rerun. From then on, the
+    session sends bounded batches to Python, unless it has a bound of its own."""
+    spark = df.sparkSession
+    enable_checkpoints(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     return df.checkpoint()
 
 
