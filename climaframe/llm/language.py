@@ -15,6 +15,7 @@ hosts, suffixes and declarations are one group, or no evidence.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,7 +60,7 @@ class LanguageModel:
     per trigram of its own texts, and how far one trigram deviates; a language without them accepts no text."""
 
     def __init__(self, languages: list[str], table: np.ndarray, usual: dict[str, tuple[float, float]] | None = None):
-        self.languages, self.table = languages, table
+        self.languages, self.table, self.name = languages, table, uuid.uuid4().hex
         self.usual = [(usual or {}).get(x, (float("inf"), LEAST_SPREAD)) for x in languages]
 
     def likelihoods(self, column: pa.Array) -> np.ndarray:
@@ -150,7 +151,7 @@ def identify(rows: DataFrame, model: LanguageModel, text: Column, declared: Colu
 
     @F.arrow_udf("array<double>")
     def likelihoods(column: pa.Array) -> pa.Array:
-        return pa.array(list(model.likelihoods(column)), pa.list_(pa.float64()))
+        return pa.array(list(words.kept(model.name, lambda: model).likelihoods(column)), pa.list_(pa.float64()))
 
     named = F.array(*(F.lit(x) for x in model.languages))
     said = F.lower(F.substring_index(declared, "-", 1))

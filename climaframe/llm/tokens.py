@@ -28,8 +28,6 @@ _CONTROLS = np.isin(np.arange(256), range(28, 32))
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-_encoders: dict[str, "Encoder"] = {}
-
 
 def vocabulary_path(name: str) -> str:
     """The vocabulary file ``name`` in the folder that the environment variable TOKENIZER_DIR names."""
@@ -38,9 +36,7 @@ def vocabulary_path(name: str) -> str:
 
 def encoder(path: str) -> "Encoder":
     """This worker's encoder for a vocabulary file, with what it has learned so far."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    return words.kept(path, lambda: Encoder(path))
 
 
 class Encoder:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -154,11 +155,12 @@ class ToxicityModel:
     """``weights``: log-odds of each term (even places) and of its misspellings (odd places); ``prior``: log-odds of a text
     without terms."""
 
-    def __init__(self, terms: list[str], weights: list[float], prior: float):
+    def __init__(self, terms: list[str], weights: list[float], prior: float, name: str | None = None):
         self.terms, self.weights, self.prior = terms, weights, prior
+        self.name = name or uuid.uuid4().hex
 
     def __reduce__(self):
-        return ToxicityModel, (self.terms, self.weights, self.prior)
+        return ToxicityModel, (self.terms, self.weights, self.prior, self.name)
 
     def _prepare(self) -> None:
         self.automaton = Automaton(self.terms)
@@ -253,6 +255,6 @@ def toxicity(model: ToxicityModel, text: str | Column) -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(model.scores(column))
+        return pa.array(words.kept(model.name, lambda: model).scores(column))
 
     return score(text)

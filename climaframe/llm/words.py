@@ -10,6 +10,7 @@ is a slice of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 from weakref import WeakMethod
 
 import numpy as np
@@ -172,6 +173,19 @@ def pretokens_without_blanks(data: np.ndarray, starts: np.ndarray) -> Chunks:
     return Chunks(data, starts, begins, _WORD_KEYS)
 
 
+_kept: tuple[str | None, Any] = (None, None)
+
+
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept for the next tasks of this worker. Only one thing is kept: workers are reused, and what an
+    earlier operator has learned there makes room for the next one's."""
+    global _kept
+    if _kept[0] != name:
+        _kept = (None, None)
+        _kept = (name, make())
+    return _kept[1]
+
+
 class ChunkCache:
     """Codes for chunks: ``codes`` gives each chunk of a slice its code and calls ``learn(texts, firsts)`` once for those
     not known yet, in order of their new codes. The table is direct-mapped (a clash makes a chunk be learned again, no
