@@ -79,15 +79,18 @@ def station_monthly_anomaly(temps: DataFrame, years: tuple[int, int] = REGION_YE
                     (F.col("avg_temp") - F.col("baseline")).alias("difference")))
 
 
+def annual_means(temps: DataFrame, years: tuple[int, int] = REGION_YEARS) -> DataFrame:
+    """station, year, annual: the plain mean of the year's monthly means."""
+    return station_monthly_temperature(temps, years).groupBy("station", "year").agg(F.avg("avg_temp").alias("annual"))
+
+
 def station_warming_trend(temps: DataFrame, years: tuple[int, int] = REGION_YEARS) -> DataFrame:
     """station, n_years, first_year, last_year, slope_per_decade: least-squares trend of annual means.
 
     A station's annual mean is the plain mean of its monthly means. Stations with fewer than two years are left
     out. ``regr_slope`` is a mergeable aggregate, so the fit needs no collect.
     """
-    annual = (station_monthly_temperature(temps, years).groupBy("station", "year")
-              .agg(F.avg("avg_temp").alias("annual")))
-    fit = annual.groupBy("station").agg(F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"),
+    fit = annual_means(temps, years).groupBy("station").agg(F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"),
                                         F.max("year").alias("last_year"),
                                         (F.regr_slope("annual", "year") * 10).alias("slope_per_decade"))
     return fit.where(F.col("n_years") >= 2)
@@ -169,8 +172,10 @@ SELECT m.year, m.month, m.station, m.avg_temp, b.baseline, m.avg_temp - b.baseli
 FROM m JOIN b ON m.station = b.station AND m.month = b.month
 """
 
+ANNUAL_MEANS_SQL = f"SELECT station, year, avg(avg_temp) AS annual FROM ({_station_monthly_sql(_Y5014)}) GROUP BY 1, 2"
+
 STATION_WARMING_TREND_SQL = f"""
-WITH a AS (SELECT station, year, avg(avg_temp) AS annual FROM ({_station_monthly_sql(_Y5014)}) GROUP BY 1, 2)
+WITH a AS ({ANNUAL_MEANS_SQL})
 SELECT station, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
        regr_slope(annual, year) * 10 AS slope_per_decade
 FROM a GROUP BY station HAVING count(*) >= 2

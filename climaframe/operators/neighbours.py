@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climaframe.operators.climate import daily_temperature, station_monthly_temperature
-from climaframe.operators.gapfill import neighbour_pairs
+from climaframe.operators.climate import ANNUAL_MEANS_SQL, daily_temperature, station_monthly_temperature
+from climaframe.operators.near import neighbour_pairs
 from climaframe.operators.selection import station_coordinates
 
 #: Differences below this are rounding.
@@ -90,6 +90,22 @@ def temperature_breaks(temps: DataFrame, stations: DataFrame, radius_km: float =
     return best.select("station", "n_years", (-F.col("b.earliest")).alias("break_year"), "b.statistic", "b.shift")
 
 
+def corrected_annual_means(annual: DataFrame, breaks: DataFrame, least_statistic: float = 9.0) -> DataFrame:
+    """station, year, annual, corrected, break_year, shift: annual means before and after moving the years before a clear break to
+    the level of the later ones. A station without such a break keeps its means."""
+    clear = breaks.where(F.col("statistic") >= least_statistic).select("station", "break_year", "shift")
+    moved = F.when(F.col("year") < F.col("break_year"), F.col("annual") + F.col("shift")).otherwise(F.col("annual"))
+    return annual.join(clear, "station", "left").select("station", "year", "annual", moved.alias("corrected"), "break_year", "shift")
+
+
+def corrected_trends(series: DataFrame) -> DataFrame:
+    """station, break_year, shift, slope_per_decade, corrected_slope_per_decade of stations with two years or more."""
+    slope = lambda c: F.regr_slope(c, "year") * 10
+    return (series.groupBy("station", "break_year", "shift").agg(
+        slope("annual").alias("slope_per_decade"), slope("corrected").alias("corrected_slope_per_decade"), F.count("*").alias("n"))
+        .where("n >= 2").drop("n"))
+
+
 def _pairs_sql(radius_km: int) -> str:
     return f"""s AS (SELECT DISTINCT station, latitude, longitude FROM stations),
 p AS (SELECT * FROM (SELECT a.station, b.station AS neighbour, 2 * 6367 * asin(sqrt(
@@ -143,3 +159,11 @@ SELECT station, n_years, first(break_year ORDER BY round(statistic, 9) DESC, bre
        first(shift ORDER BY round(statistic, 9) DESC, break_year) AS shift
 FROM k WHERE statistic IS NOT NULL GROUP BY 1, 2
 """
+
+CORRECTED_TRENDS_SQL = f"""
+WITH a AS ({ANNUAL_MEANS_SQL}),
+b AS (SELECT station, break_year, shift FROM ({TEMPERATURE_BREAKS_SQL}) WHERE statistic >= 9)
+SELECT a.station, any_value(b.break_year)::INTEGER AS break_year, any_value(b.shift) AS shift, regr_slope(annual, year) * 10 AS slope_per_decade,
+       regr_slope(annual + CASE WHEN year < b.break_year THEN b.shift ELSE 0 END, year) * 10 AS corrected_slope_per_decade
+FROM a LEFT JOIN b ON a.station = b.station GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -7,7 +7,7 @@ join the result to the registry afterwards, so joins see one row per key rather
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaframe.functions.calendar import utc_date, year_of
@@ -137,6 +137,23 @@ def merge_into_archive(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
     return archive.select(*ROW_COLUMNS).unionByName(rows_to_add(archive, new_rows))
 
 
+def with_verdict(readings: DataFrame, stations: DataFrame, contradicted: DataFrame) -> DataFrame:
+    """Readings with a ``verdict``: 'no value', 'unknown station', 'contradicted' (listed in ``contradicted``), or else 'published'
+    for one reading of each station, date and time and 'superseded' for the others.
+
+    Published is the reading received last; ties go to the greatest value, then to the least quality flag, a missing one last.
+    """
+    moment = ["station", "date", "time"]
+    known = stations.select("station", F.lit(True).alias("known")).distinct()
+    against = contradicted.select(*moment, "value", F.lit(True).alias("against")).distinct()
+    fault = (F.when(F.col("value").isNull(), "no value").when(F.col("known").isNull(), "unknown station")
+             .when(F.col("against").isNotNull(), "contradicted"))
+    judged = readings.select(*ROW_COLUMNS).join(known, "station", "left").join(against, [*moment, "value"], "left").withColumn("fault", fault)
+    best_first = Window.partitionBy(*moment, F.col("fault").isNull()).orderBy(F.col("received_at").desc(), F.col("value").desc(), F.col("quality").asc_nulls_last())
+    place = F.when(F.row_number().over(best_first) == 1, "published").otherwise("superseded")
+    return judged.select(*ROW_COLUMNS, F.coalesce("fault", place).alias("verdict"))
+
+
 def region_list_check(region: DataFrame, stations: DataFrame) -> DataFrame:
     """station, n_listed, n_names, in_registry for listed stations that are repeated or unregistered."""
     per_name = region.groupBy("station", "name").agg(F.count(F.lit(1)).alias("n"))
@@ -212,3 +229,16 @@ SELECT station, count(*) AS n_listed, count(DISTINCT name) AS n_names,
 FROM region_stations GROUP BY station
 HAVING count(*) > 1 OR NOT (station IN (SELECT station FROM stations))
 """
+
+
+def checked_archive_sql(readings: str, contradicted: str) -> str:
+    """The verdicts over a statement that gives all readings and one that lists the contradicted ones."""
+    return f"""
+WITH r AS ({readings}), x AS (SELECT DISTINCT station, date, time, value FROM ({contradicted})),
+j AS (SELECT r.*, CASE WHEN r.value IS NULL THEN 'no value' WHEN r.station NOT IN (SELECT station FROM stations) THEN 'unknown station'
+                       WHEN x.station IS NOT NULL THEN 'contradicted' END AS fault
+      FROM r LEFT JOIN x ON r.station = x.station AND r.date = x.date AND r.time = x.time AND r.value = x.value)
+SELECT station, date, time, value, quality, received_at, coalesce(fault, CASE WHEN row_number() OVER (
+         PARTITION BY station, date, time, fault IS NULL ORDER BY received_at DESC, value DESC, quality ASC NULLS LAST) = 1 THEN 'published' ELSE 'superseded' END) AS verdict
+FROM j
+"""

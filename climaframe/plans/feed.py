@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from climaframe.functions.calendar import month_of, year_of
 from climaframe.operators import climate, precipitation, quality
+from climaframe.operators.neighbours import CONTRADICTED_READINGS_SQL, contradicted_readings
 from climaframe.operators.selection import in_region
 from climaframe.session import run_folder
 from climaframe.sources import feed
@@ -70,6 +71,20 @@ def merge_feed_into_temperature_archive(spark: SparkSession, tables: str, archiv
     return saved_table(quality.merge_into_archive(t.temperature_readings(spark, tables), new_rows), None)
 
 
+def publish_checked_temperature_archive(spark: SparkSession, tables: str, archive: str | None = None, output: str | None = None) -> DataFrame:
+    """Take in the feed, check every reading, and publish one trusted value for each station and moment.
+
+    New feed readings are added once (to ``archive``, if given). ``output`` or a new folder receives two tables: ``published``, and
+    ``quarantine`` with all other readings and their verdict.
+    """
+    output = output or run_folder(spark, "checked-archive")
+    readings, stations = merge_feed_into_temperature_archive(spark, tables, archive), t.stations(spark, tables)
+    judged = quality.with_verdict(readings, stations, contradicted_readings(readings, stations))
+    judged = saved_table(judged, None)
+    published = saved_table(judged.where("verdict = 'published'"), f"{output}/published")
+    return published.unionByName(saved_table(judged.where("verdict <> 'published'"), f"{output}/quarantine"))
+
+
 def refresh_region_climate_report(spark: SparkSession, tables: str, archives: str | None = None,
                                   output: str | None = None) -> DataFrame:
     """Add the feed's new readings to both archives and publish the region's monthly climate report from them.
@@ -134,3 +149,6 @@ SELECT year::INTEGER AS year, month::INTEGER AS month, avg_temp, avg_temp - base
 FROM warmth FULL JOIN rain USING (year, month) LEFT JOIN base USING (month) LEFT JOIN n USING (year, month)
 WHERE year BETWEEN 1993 AND 2016
 """
+
+CHECKED_TEMPERATURE_ARCHIVE_SQL = quality.checked_archive_sql(
+    _TEMPERATURES, CONTRADICTED_READINGS_SQL.replace("WITH s AS", f"WITH merged AS ({_TEMPERATURES}), s AS").replace("FROM temperature_readings", "FROM merged"))

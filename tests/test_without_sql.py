@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from climaframe.operators.near import KM_PER_DEGREE
 from climaframe.operators import forecast, gapfill, models
 from climaframe.plans import archive, feed as feed_plans, forecast as forecast_plans, temperature
 from climaframe.sources import tables as t
@@ -113,7 +114,7 @@ def test_location_model_predicts_held_out_stations(spark):
 
 def test_gap_fill_spreads_through_neighbours(spark):
     # Three made-up stations on one meridian, 50 km apart: a-b and b-c are neighbours at 60 km, a-c are not.
-    step = 50 / gapfill.KM_PER_DEGREE
+    step = 50 / KM_PER_DEGREE
     stations = spark.createDataFrame(
         [(s, s, 2.0, 60.0 + i * step, 15.0, datetime.date(1900, 1, 1), None, 10.0) for i, s in enumerate("abc")],
         t.SCHEMAS["stations"])
