@@ -150,5 +150,7 @@ FROM warmth FULL JOIN rain USING (year, month) LEFT JOIN base USING (month) LEFT
 WHERE year BETWEEN 1993 AND 2016
 """
 
+_CONTRADICTED = CONTRADICTED_READINGS_SQL.replace("FROM temperature_readings", "FROM merged")
+
 CHECKED_TEMPERATURE_ARCHIVE_SQL = quality.checked_archive_sql(
-    _TEMPERATURES, CONTRADICTED_READINGS_SQL.replace("WITH s AS", f"WITH merged AS ({_TEMPERATURES}), s AS").replace("FROM temperature_readings", "FROM merged"))
+    _TEMPERATURES, _CONTRADICTED.replace("WITH s AS", f"WITH merged AS ({_TEMPERATURES}), s AS"))
