@@ -330,7 +330,9 @@ def additive_terms(temps: DataFrame, stations: DataFrame, targets: DataFrame, ho
     n_segs = segs.count()
     if n_segs == 0:
         segs.unpersist()
-        return spark.createDataFrame([], "target_id long, target_time string")
+        sums = [f"{part}_{kernel}{i} double" for kernel, bws in (("d", distance_bws), ("day", day_bws), ("t", time_bws))
+                for i in range(len(bws)) for part in ("num", "den")]
+        return spark.createDataFrame([], ", ".join(["target_id long", "target_time string", *sums]))
     last = F.lit(segs.agg(F.max("target_date")).first()[0])
     if summaries is None:
         summaries = summarise_readings(temps, coords, last)
@@ -410,8 +412,6 @@ def additive_forecasts(temps: DataFrame, stations: DataFrame, targets: DataFrame
     """
     terms = additive_terms(temps, stations, targets, hours, [bandwidths.distance_km], [bandwidths.days],
                            [bandwidths.seconds], radius_km, swap_axes)
-    if "num_d0" not in terms.columns:
-        return terms.withColumn("forecast", F.lit(None).cast("double"))
     return terms.select("target_id", "target_time", combine_terms(terms).alias("forecast"))
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from climaframe.operators import kriging, near, regions, storms
+from climaframe.operators import evaluation, kriging, near, regions, storms
 from climaframe.operators.climate import station_monthly_temperature
 from climaframe.plans import spells as sp
 from climaframe.sources import sinks, tables as t
@@ -160,3 +160,10 @@ def test_results_keep_texts_as_they_are(spark, tmp_path):
     df = spark.createDataFrame([(k, x, x) for k, x in enumerate(texts)], "k int, a string, b string")
     got = sinks.saved_result(df, f"{tmp_path}/result", [F.col("k")])
     assert {tuple(r) for r in got.collect()} == {(k, x, x) for k, x in enumerate(texts)}
+
+
+def test_an_empty_archive_has_no_back_test(spark, tables):
+    none, stations = t.temperature_readings(spark, tables).where("false"), t.stations(spark, tables)
+    scored = evaluation.forecast_backtest(none, stations)
+    assert scored.count() == 0 and evaluation.backtest_summary(scored).count() == 0
+    assert evaluation.bandwidth_search(none, stations).count() == 0
