@@ -1,9 +1,11 @@
 """URL filtering by rules, and by gradient-boosted trees where no rule applies.
 
 A rule names a host and the start of a path; it holds for the host and all its subdomains, and the longest that fits wins.
-The trees are trained on the URLs that rules decide, from lexical features: lengths, depth, share of digits, entropy,
-numbers of parameters, and how often URLs with the same suffix are blocked. Null URLs and those without ``://`` have an
-empty host and path. Without examples of both verdicts, URLs that no rule decides are allowed.
+The trees learn which URLs the rules block, from lexical features: lengths, depth, share of digits, entropy, numbers of
+parameters, and the share of all URLs with the same suffix that is blocked. URLs that no rule decides count as allowed, at a
+lower weight: a rule for one folder of a host says little about its other folders, so such URLs are blocked only if they
+look more like blocked URLs than like the rest. Null URLs and those without ``://`` have an empty host and path. If the rules
+block nothing, or everything, URLs that no rule decides are allowed.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from climaframe.llm.frames import checkpointed
 SAMPLE_URLS = 20_000
 #: URLs of the general block rate that a suffix's own record is weighed against.
 SUFFIX_WEIGHT = 20
+#: Weight of a URL that no rule decides, as an example of an allowed one.
+UNDECIDED_WEIGHT = 0.5
+#: Fewest examples in a leaf, so that single URLs are not learned by heart.
+LEAST_EXAMPLES = 20
 FEATURES = ["length", "host_length", "labels", "depth", "digits", "hyphens", "entropy", "parameters", "encoded", "suffix_blocked"]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -61,17 +67,17 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
         fits = ((F.col("host") == at) | F.col("host").endswith(f".{at}")) & F.col("path").startswith(start)
         rule, ruled = F.when(fits, at + start).otherwise(rule), F.when(fits, verdict).otherwise(ruled)
     rows = checkpointed(with_features(rows.withColumn("rule", rule).withColumn("ruled", ruled)))
-    labelled = rows.filter("ruled is not null").withColumn("label", (F.col("ruled") == "block").cast("double"))
-    sizes = labelled.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")).first()
+    rows = rows.withColumns({"label": F.coalesce((F.col("ruled") == "block").cast("double"), F.lit(0.0)),
+                             "weight": F.when(F.col("ruled").isNull(), UNDECIDED_WEIGHT).otherwise(1.0)})
+    sizes = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")).first()
     if not 0 < sizes.blocked < sizes.n:
         return rows.withColumn("verdict", F.coalesce("ruled", F.lit("allow")))
     general = sizes.blocked / sizes.n
-    suffixes = labelled.groupBy("suffix").agg(
+    suffixes = rows.groupBy("suffix").agg(
         ((F.sum("label") + SUFFIX_WEIGHT * general) / (F.count("*") + SUFFIX_WEIGHT)).alias("suffix_blocked"))
-    rated = lambda frame: VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        frame.join(suffixes, "suffix", "left").fillna(general, ["suffix_blocked"]))
-    sample = checkpointed(rated(labelled.filter(F.pmod(F.xxhash64("url", "page_id"), F.lit(1_000_003)) < SAMPLE_URLS / sizes.n * 1_000_003))
-                          .select("features", "label"))
-    model = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(sample)
+    rated = lambda frame: VectorAssembler(inputCols=FEATURES, outputCol="features").transform(frame.join(suffixes, "suffix"))
+    sample = checkpointed(rated(rows.filter(F.pmod(F.xxhash64("url", "page_id"), F.lit(1_000_003)) < SAMPLE_URLS / sizes.n * 1_000_003))
+                          .select("features", "label", "weight"))
+    model = GBTClassifier(weightCol="weight", maxIter=15, maxDepth=4, minInstancesPerNode=LEAST_EXAMPLES, seed=7).fit(sample)
     blocked = vector_to_array("probability")[1] > 0.5
     return model.transform(rated(rows)).withColumn("verdict", F.coalesce("ruled", F.when(blocked, "block").otherwise("allow")))
