@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from climaframe.llm.frames import checkpointed
+from climaframe.llm.frames import boxed, checkpointed
 
 HEAD_CHARS = 256
 
@@ -48,7 +48,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, all columns as they were."""
-    marks = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
-    own = docs.withColumn("_digest", F.sha2(normalised("text"), 256))
-    same = (F.col("_digest") == F.col("_kept_digest")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-    return own.join(marks, same, "left_semi").dropDuplicates(["_digest", "doc_id"]).drop("_digest")
+    marks = exact_copies(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
+    own = boxed(docs).withColumns({"id": F.col("row.doc_id"), "digest": F.sha2(normalised("row.text"), 256)})
+    same = (F.col("digest") == F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    return own.join(marks, same, "left_semi").dropDuplicates(["digest", "id"]).select("row.*")

@@ -32,6 +32,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def boxed(rows: DataFrame) -> DataFrame:
+    """``rows`` as one column, ``row``, so that columns added beside it clash with none of theirs. ``select("row.*")`` undoes it."""
+    return rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row"))
+
+
 def small_side(rows: DataFrame, most: int = 500_000) -> DataFrame:
     """``rows`` (a few numbers each) with a broadcast hint if there are at most ``most``; more are shuffled like any side."""
     return F.broadcast(rows) if rows.count() <= most else rows

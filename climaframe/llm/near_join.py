@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from climaframe.llm import words
-from climaframe.llm.frames import array_total, checkpointed, small_side
+from climaframe.llm.frames import boxed, array_total, checkpointed, small_side
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -285,5 +285,5 @@ def near_copies(docs: DataFrame) -> DataFrame:
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each component (the one with the smallest id), all columns as they were. A row without
     an id stays only if no document with one is connected with it."""
-    kept = near_copies(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = near_copies(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    return boxed(docs).join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")

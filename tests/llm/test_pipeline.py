@@ -12,6 +12,7 @@ def test_pipeline(spark, tmp_path):
     rows = [(k, t, "en", "s", 1.0, "x") for k, t, _ in labelled]
     rows += [(1000 + k, t, "xx" if k < 2 * len(clean) else None, None, None, None) for k, t in enumerate(clean + clean + ODD)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, accepted double, `a.b` string")
+    docs = docs.selectExpr("*", "1 as _digest", "2 as _kept_id", "3 as row", "4 as digest", "5 as kept_id")  # names that the stages might use
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(k, y) for k, _, y in labelled], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = docs
