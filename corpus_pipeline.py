@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from climaframe.llm import exact_dedup, language, near_join, packing, tokens, toxicity
-from climaframe.llm.frames import new_folder
+from climaframe.llm.frames import boxed, new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -20,8 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with text in a known language."""
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    found = language.identify(rows, language.learn_languages(docs), F.col("row.text"), F.col("row.lang"),
+    found = language.identify(boxed(docs), language.learn_languages(docs), F.col("row.text"), F.col("row.lang"),
                               F.lit(None).cast("string"), F.col("row.source"))
     return found.filter("accepted").select("row.*")
 
