@@ -2,7 +2,8 @@
 
 Jobs that cut lineage (iterative fills, searches) or keep stream progress need a folder that every executor and a
 restarted driver can reach. That folder is ``spark.checkpoint.dir``, read from the session. Only a local session
-without one gets a fresh temporary folder, so tests and laptop runs work unchanged.
+without one gets a fresh temporary folder, so tests and laptop runs work unchanged; stream progress, which must outlast the
+session, then goes to the warehouse folder.
 """
 
 from __future__ import annotations
@@ -56,20 +57,23 @@ def _context(spark: SparkSession):
         return None
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    sc = _context(spark)
+    found = spark.conf.get("spark.checkpoint.dir", None) or (sc and sc.getConf().get("spark.checkpoint.dir", None))
+    return found.rstrip("/") if found else None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A local session without the setting gets a fresh temporary folder (set once per session); a cluster session
     without it is refused, since a machine-local folder would not survive the loss of that machine.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = _configured_root(spark)
     if conf:
-        return conf.rstrip("/")
+        return conf
     sc = _context(spark)
     if sc is not None:
-        conf = sc.getConf().get("spark.checkpoint.dir", None)
-        if conf:
-            return conf.rstrip("/")
         fallback = getattr(sc, "_climaframe_local_root", None)
         if fallback:
             return fallback
@@ -100,6 +104,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs: stream progress and result tables live here, so a rerun
     over the same inputs resumes instead of starting again, and different inputs never share state. The library
-    version is part of the name, so a release that changes a job's state starts that state afresh."""
+    version is part of the name, so a release that changes a job's state starts that state afresh. A local session
+    without ``spark.checkpoint.dir`` keeps them in its warehouse folder, where the next session finds them."""
     digest = hashlib.sha1("\n".join([__version__, *inputs]).encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/jobs/{job}-{digest}"
+    root, sc = _configured_root(spark), _context(spark)
+    if not root and sc is not None and sc.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root or shared_root(spark)}/jobs/{job}-{digest}"

@@ -112,7 +112,8 @@ def test_location_model_predicts_held_out_stations(spark):
     assert test.count() > 0 and rmse < 0.5 * spread
 
 
-def test_gap_fill_spreads_through_neighbours(spark):
+@pytest.mark.parametrize("most_sent_pairs", [0, gapfill.MOST_SENT_PAIRS])
+def test_gap_fill_spreads_through_neighbours(spark, most_sent_pairs):
     # Three made-up stations on one meridian, 50 km apart: a-b and b-c are neighbours at 60 km, a-c are not.
     step = 50 / KM_PER_DEGREE
     stations = spark.createDataFrame(
@@ -122,13 +123,24 @@ def test_gap_fill_spreads_through_neighbours(spark):
     rows = [("a", d1, 1.0), ("a", d3, 3.0), ("b", d1, 5.0), ("b", d3, 7.0), ("c", d1, 9.0), ("c", d2, 10.0),
             ("c", d2, 12.0), ("c", d3, 11.0)]
     temps = spark.createDataFrame([(s, d, "12:00:00", v, "G", None) for s, d, v in rows], t.READING_SCHEMA)
-    got = {(r.station, r.date): r for r in gapfill.fill_gaps(temps, stations, radius_km=60).collect()}
+    got = {(r.station, r.date): r for r in gapfill.fill_gaps(temps, stations, 60, most_sent_pairs).collect()}
     assert got[("b", d2)].filled_round == 1 and got[("b", d2)].min_temp == 10.0 and got[("b", d2)].max_temp == 12.0
     assert got[("a", d2)].filled_round == 2 and got[("a", d2)].avg_temp == 11.0
     assert got[("c", d2)].filled_round == 0
     assert len(got) == 9
 
 
+def test_gap_fill_by_days_equals_joins(spark, odd_tables):
+    temps, stations = t.temperature_readings(spark, odd_tables), t.stations(spark, odd_tables)
+    by_days, by_joins = ({(r.station, r.date): r for r in gapfill.fill_gaps(temps, stations, 100, most).collect()} for most in (10**6, 0))
+    assert by_days.keys() == by_joins.keys() and max(r.filled_round for r in by_days.values()) > 1
+    for key, row in by_days.items():
+        other = by_joins[key]
+        assert (row.filled_round, row.n_neighbours) == (other.filled_round, other.n_neighbours)
+        assert math.isclose(row.min_temp, other.min_temp, abs_tol=1e-9) and math.isclose(row.avg_temp, other.avg_temp, abs_tol=1e-9)
+    assert gapfill.fill_gaps(temps.where("false"), stations).count() == 0
+
+
 def test_nearest_stations_match_brute_force(spark, tables):
     stations = t.stations(spark, tables)
     # Made-up request points on a lattice over the region and beyond it.
