@@ -464,7 +464,7 @@ def nearest_stations(requests: DataFrame, stations: DataFrame, k: int = 5, radiu
     ``first_level``. Its top k there are final when there are k of them and the k-th is strictly closer than any
     point outside the block can be (a lower bound from the block's latitude and longitude margins). Requests not
     yet settled look again with L doubled; once the block covers every occupied cell, all stations are candidates
-    and every request settles. Equal distances are ordered by station id. Each level is checkpointed once to
+    and every request settles. Columns of cells go round the earth, so ``cell_degrees`` must divide 360. Equal distances are ordered by station id. Each level is checkpointed once to
     the shared folder, which keeps lineage short across levels.
     """
     spark = requests.sparkSession
@@ -487,14 +487,16 @@ def nearest_stations(requests: DataFrame, stations: DataFrame, k: int = 5, radiu
     if covering is None:
         return empty
     need = min(k, n_stations)
+    columns = round(360 / cell_degrees)
+    cells = cells.withColumn("cj", F.pmod("cj", F.lit(columns)))
     settled = []
     level = max(1, min(first_level, covering))
     while True:
         final = level >= covering
-        offsets = F.sequence(F.lit(-level), F.lit(level))
-        probe = (pending.withColumn("a", F.explode(offsets)).withColumn("b", F.explode(offsets))
+        beside = F.sequence(F.lit(-min(level, columns // 2)), F.lit(min(level, (columns - 1) // 2)))  # each column once
+        probe = (pending.withColumn("a", F.explode(F.sequence(F.lit(-level), F.lit(level)))).withColumn("b", F.explode(beside))
                  .select("request_id", "latitude", "longitude", "ri", "rj",
-                         (F.col("ri") + F.col("a")).alias("ci"), (F.col("rj") + F.col("b")).alias("cj")))
+                         (F.col("ri") + F.col("a")).alias("ci"), F.pmod(F.col("rj") + F.col("b"), F.lit(columns)).alias("cj")))
         cand = probe.join(cells, ["ci", "cj"]).select(
             "request_id", "latitude", "longitude", "ri", "rj", "station",
             great_circle_km(F.col("s_lat"), F.col("s_lon"), F.col("latitude"), F.col("longitude"), radius_km)

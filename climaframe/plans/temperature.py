@@ -6,7 +6,7 @@ it, sorted, to ``output`` or else to a new folder of this run, and return a read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climaframe.operators import climate, extremes, selection, thresholds
@@ -208,6 +208,18 @@ def saved_monthly_warm_counts(spark: SparkSession, tables: str, output: str | No
     return monthly_warm_reading_counts(spark, tables, output)
 
 
+def _with_running_total(rows: DataFrame, count: str, order: list[Column], total: str) -> DataFrame:
+    """``rows`` with the sum of ``count`` up to each row in ``order``, as ``total``. Ranges of the order are added up in tasks of
+    their own, and start from the sum of the ranges before them."""
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy("range").agg(F.sum(count).alias("size"))
+              .select("range", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start")))
+    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.withColumn(total, F.sum(count).over(within)).join(F.broadcast(starts), "range")  # a row for each partition
+            .withColumn(total, F.col(total) + F.col("start")).drop("range", "start"))
+
+
 def publish_sorted_reports(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write four reports, each to its own folder in the order of ``position``, and return all their rows.
 
@@ -224,10 +236,11 @@ def publish_sorted_reports(spark: SparkSession, tables: str, output: str | None
         "warm_stations": thresholds.sql_monthly_stations_above(readings).select("year", "month", no_station, F.col("value").cast("double")),
     }
     output = output or run_folder(spark, "sorted-reports")
-    until = Window.orderBy(F.col("value").desc(), "year", "month", "station").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    enable_checkpoints(spark)
     saved = []
     for name, rows in reports.items():
-        placed = rows.groupBy(*rows.columns).agg(F.count("*").alias("n")).withColumn("last", F.sum("n").over(until))
+        distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))
+        placed = _with_running_total(distinct, "n", [F.col("value").desc(), F.col("year"), F.col("month"), F.col("station")], "last")
         placed = placed.withColumn("position", F.explode(F.expr("sequence(int(last - n + 1), int(last))")))
         saved.append(saved_result(placed.select(F.lit(name).alias("report"), "position", *rows.columns), f"{output}/{name}", [F.col("position")]))
     return saved[0].unionByName(saved[1]).unionByName(saved[2]).unionByName(saved[3])

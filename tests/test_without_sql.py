@@ -370,3 +370,14 @@ def test_region_report_rerun_adds_nothing(spark, tables, scratch):
     for a, b in zip(*(sorted(rows, key=lambda r: (r["year"], r["month"])) for rows in (first, second))):
         for column in ("avg_temp", "difference", "avg_precip"):
             assert a[column] == pytest.approx(b[column])
+
+
+def test_nearest_stations_across_the_date_line(spark):
+    # Made-up stations near 180 degrees, and one far from it.
+    stations = spark.createDataFrame(
+        [(s, s, 2.0, 60.0, lon, datetime.date(1900, 1, 1), None, 10.0) for s, lon in [("a", 179.9), ("b", -179.7), ("c", 170.0), ("d", 0.0)]],
+        t.SCHEMAS["stations"])
+    requests = spark.createDataFrame([(1, 60.0, 179.95, datetime.date(2000, 1, 1), None), (2, 60.0, -179.95, datetime.date(2000, 1, 1), None)],
+                                     t.SCHEMAS["forecast_requests"])
+    got = sorted((r.request_id, r.rank, r.station) for r in forecast.nearest_stations(requests, stations, 3).collect())
+    assert got == [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "a"), (2, 2, "b"), (2, 3, "c")]
