@@ -1,16 +1,20 @@
 """Comparing stations with their neighbours: contradicted readings, fill errors by radius, and breaks in a record.
 
-Neighbours are registered stations within a great-circle radius, found once per station pair; what is compared are values
-already reduced to one row per station and moment, day or month.
+Neighbours are registered stations within a great-circle radius. All readings of a day, or monthly means of a year, meet in one
+task, which finds the neighbours among them; pairs of neighbours never become rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaframe.operators.climate import ANNUAL_MEANS_SQL, daily_temperature, station_monthly_temperature
-from climaframe.operators.near import neighbour_pairs
+from climaframe.operators.near import neighbour_pairs, PLACES_PER_BLOCK, by_day, cosine_of, on_sphere, sums_around, whole_days
 from climaframe.operators.selection import station_coordinates
 
 #: Differences below this are rounding.
@@ -24,18 +28,61 @@ def _neighbour_values(values: DataFrame, pairs: DataFrame, *when: str) -> DataFr
     return theirs.join(pairs, "neighbour").drop("neighbour")
 
 
+def _placed(values: DataFrame, stations: DataFrame) -> DataFrame:
+    """``values`` of registered stations with their ``latitude`` and ``longitude``. The registry is small, so it goes to the values."""
+    return values.join(F.broadcast(station_coordinates(stations)), "station")
+
+
+def _medians_around(values: np.ndarray, places: np.ndarray, radius_km: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each place, the number of others within the radius and the median of their values (nan without any)."""
+    order = np.argsort(values, kind="stable")
+    values, places = values[order], places[order]
+    counts, medians = np.zeros(len(order), "int64"), np.full(len(order), np.nan)
+    for start in range(0, len(order), PLACES_PER_BLOCK):
+        near = places[start:start + PLACES_PER_BLOCK] @ places.T >= cosine_of(radius_km)
+        rows = np.arange(len(near))
+        near[rows, rows + start] = False
+        n = near.sum(axis=1)
+        # Neighbours are listed place by place, each list in order of value.
+        listed, ends, some = np.nonzero(near)[1], np.cumsum(n), n > 0
+        lower, upper = (values[listed[(ends - n + middle)[some]]] for middle in ((n - 1) // 2, n // 2))
+        counts[order[start + rows]] = n
+        medians[order[start + rows[some]]] = (lower + upper) / 2
+    return counts, medians
+
+
 def contradicted_readings(temps: DataFrame, stations: DataFrame, radius_km: float = 100.0, degrees: float = 10.0) -> DataFrame:
     """Readings more than ``degrees`` away from ``expected``, the median of what neighbours measured at the same date and
     time; a neighbour's value is the mean of its least and greatest reading then."""
-    readings = temps.where(F.col("value").isNotNull())
-    moments = readings.groupBy("station", "date", "time").agg(((F.min("value") + F.max("value")) / 2).alias("own"))
-    pairs = neighbour_pairs(stations, radius_km).select("station", "neighbour")
-    expected = (_neighbour_values(moments, pairs, "date", "time").groupBy("station", "date", "time")
-                .agg(F.count("*").alias("n_neighbours"), F.median("offered").alias("expected")))
-    return (readings.join(expected, ["station", "date", "time"])
-            .withColumn("difference", F.col("value") - F.col("expected"))
-            .where(F.abs("difference") > degrees + NOISE)
-            .select("station", "date", "time", "value", "quality", "n_neighbours", "expected", "difference"))
+
+    def contradictions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_days(frames):
+            (time, times), (station, names) = pd.factorize(rows["time"]), pd.factorize(rows["station"])
+            value = rows["value"].to_numpy()
+            moment = (rows["day"].to_numpy("int64") - rows["day"].iloc[0]) * len(times) + time
+            slot = moment * len(names) + station
+            order = np.lexsort((value, slot))
+            first = np.flatnonzero(np.diff(slot[order], prepend=-1))
+            last = np.append(first[1:], len(order)) - 1
+            own = (value[order[first]] + value[order[last]]) / 2
+            places = on_sphere(*(rows[c].to_numpy()[order[first]] for c in ("latitude", "longitude")))
+            n, expected = np.zeros(len(own), "int64"), np.full(len(own), np.nan)
+            starts = np.flatnonzero(np.diff(moment[order[first]], prepend=-1))
+            ends = np.append(starts[1:], len(own))
+            for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
+                n[start:end], expected[start:end] = _medians_around(own[start:end], places[start:end], radius_km)
+            of = np.empty(len(order), "int64")
+            of[order] = np.repeat(np.arange(len(first)), last - first + 1)
+            difference = value - expected[of]
+            # As in Spark, a difference that is no number is greater than any number.
+            far = (n[of] > 0) & ~(np.abs(difference) <= degrees + NOISE)
+            yield rows.loc[far, ["station", "day", "time", "value", "quality"]].assign(
+                n_neighbours=n[of][far], expected=expected[of][far], difference=difference[far])
+
+    readings = by_day(temps.where("value IS NOT NULL AND date IS NOT NULL AND time IS NOT NULL").select("station", "date", "time", "value", "quality"))
+    found = _placed(readings, stations).withColumn("day", F.unix_date("date")).drop("date").sortWithinPartitions("day").mapInPandas(
+        contradictions, "station string, day int, time string, value double, quality string, n_neighbours long, expected double, difference double")
+    return found.select("station", F.date_from_unix_date("day").alias("date"), "time", "value", "quality", "n_neighbours", "expected", "difference")
 
 
 def fill_errors(temps: DataFrame, stations: DataFrame, radii_km: tuple[int, ...] = FILL_RADII_KM) -> DataFrame:

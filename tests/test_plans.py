@@ -8,7 +8,7 @@ import re
 import pytest
 
 from climaframe.operators import climate, extremes, forecast as forecasts, thresholds
-from climaframe.plans import archive, feed, forecast, precipitation, temperature
+from climaframe.plans import archive, feed, forecast, neighbours as nb, precipitation, temperature
 from climaframe.sources import tables as t
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -84,3 +84,9 @@ def test_year_partitioned_archive_reads_only_its_years(spark, tables, scratch):
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
     expected = thresholds.monthly_count_above(t.temperature_readings(spark, tables))
     assert sorted(counts.collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("job", [nb.neighbour_temperature_check])
+def test_pairs_of_neighbours_never_become_rows_for_each_day(spark, tables, job):
+    plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "neighbour#" not in plan
