@@ -88,23 +88,35 @@ def contradicted_readings(temps: DataFrame, stations: DataFrame, radius_km: floa
 def fill_errors(temps: DataFrame, stations: DataFrame, radii_km: tuple[int, ...] = FILL_RADII_KM) -> DataFrame:
     """For each radius, how well the mean of the neighbours' daily temperatures estimates a station's own.
 
-    Every station-day is hidden by itself. One join to the widest radius serves all radii. ``common_mean_abs_error`` covers
-    the station-days that the narrowest radius can fill, so that radii are compared on equal days.
+    Every station-day is hidden by itself. ``common_mean_abs_error`` covers the station-days that the narrowest radius can fill, so
+    that radii are compared on equal days.
     """
-    known = station_coordinates(stations).select("station")
-    daily = daily_temperature(temps, None).join(known, "station", "left_semi").select("station", "date", F.col("avg_temp").alias("own"))
-    offers = _neighbour_values(daily, neighbour_pairs(stations, max(radii_km)), "date")
-    estimates = offers.groupBy("station", "date").agg(
-        *(F.avg(F.when(F.col("distance_km") <= r, F.col("offered"))).alias(f"at_{r}") for r in radii_km))
-    errors = daily.join(estimates, ["station", "date"], "left").select(
-        *((F.col(f"at_{r}") - F.col("own")).alias(f"at_{r}") for r in radii_km))
-    narrowest = F.col(f"at_{min(radii_km)}").isNotNull()
-    totals = errors.agg(F.count("*").alias("n_hidden"), *(F.struct(
-        F.count(f"at_{r}").alias("n_filled"), F.avg(F.abs(f"at_{r}")).alias("mean_abs_error"),
-        F.sqrt(F.avg(F.col(f"at_{r}") * F.col(f"at_{r}"))).alias("root_mean_square_error"),
-        F.avg(F.when(narrowest, F.abs(f"at_{r}"))).alias("common_mean_abs_error")).alias(f"of_{r}") for r in radii_km))
-    rows = F.explode(F.array(*(F.struct(F.lit(r).alias("radius_km"), F.col(f"of_{r}").alias("found")) for r in radii_km)))
-    return totals.select("n_hidden", rows.alias("r")).select("r.radius_km", "n_hidden", "r.found.*")
+    narrowest = radii_km.index(min(radii_km))
+
+    def errors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_days(frames):
+            own, places = rows["own"].to_numpy(), on_sphere(rows["latitude"].to_numpy(), rows["longitude"].to_numpy())
+            values = np.column_stack((np.ones(len(own)), own))
+            days = np.split(np.arange(len(own)), np.flatnonzero(np.diff(rows["day"])) + 1)
+            around = np.concatenate([sums_around(places[day], values[day], radii_km) for day in days], axis=1)
+            filled = around[:, :, 0] > 0
+            error = np.abs(np.divide(around[:, :, 1], around[:, :, 0], out=np.zeros(filled.shape), where=filled) - own)
+            error[~filled] = 0
+            yield pd.DataFrame({"radius_km": radii_km, "hidden": len(own), "filled": filled.sum(axis=1), "off": error.sum(axis=1),
+                                "squares": (error * error).sum(axis=1), "common": filled[narrowest].sum(),
+                                "common_off": error[:, filled[narrowest]].sum(axis=1)})
+
+    # Dealt out by day, readings are reduced to station-days and compared without another shuffle.
+    daily = daily_temperature(by_day(temps.where("value IS NOT NULL").select("station", "date", "value")), None)
+    days = (_placed(daily.select("station", F.unix_date("date").alias("day"), F.col("avg_temp").alias("own")), stations).sortWithinPartitions("day")
+            .mapInPandas(errors, "radius_km int, hidden long, filled long, off double, squares double, common long, common_off double"))
+    totals = days.groupBy("radius_km").agg(*(F.sum(c).alias(c) for c in days.columns[1:]))
+    mean = lambda total, n: F.when(F.col(n) > 0, F.col(total) / F.col(n))
+    every = temps.sparkSession.createDataFrame([(r,) for r in radii_km], "radius_km int")
+    return F.broadcast(every).join(totals, "radius_km", "left").select(
+        "radius_km", F.coalesce("hidden", F.lit(0)).alias("n_hidden"), F.coalesce("filled", F.lit(0)).alias("n_filled"),
+        mean("off", "filled").alias("mean_abs_error"), F.sqrt(mean("squares", "filled")).alias("root_mean_square_error"),
+        mean("common_off", "common").alias("common_mean_abs_error"))
 
 
 def temperature_breaks(temps: DataFrame, stations: DataFrame, radius_km: float = 100.0, years: tuple[int, int] = (1950, 2014),
