@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaframe.operators.climate import ANNUAL_MEANS_SQL, daily_temperature, station_monthly_temperature
-from climaframe.operators.near import neighbour_pairs, PLACES_PER_BLOCK, by_day, cosine_of, on_sphere, sums_around, whole_days
+from climaframe.operators.near import PLACES_PER_BLOCK, by_day, cosine_of, on_sphere, sums_around, whole_days
 from climaframe.operators.selection import station_coordinates
 
 #: Differences below this are rounding.
@@ -22,12 +22,6 @@ NOISE = 1e-9
 FILL_RADII_KM = (25, 50, 100, 200)
 
 
-def _neighbour_values(values: DataFrame, pairs: DataFrame, *when: str) -> DataFrame:
-    """``values`` of each station's neighbours, as ``offered``, under the station's own id."""
-    theirs = values.select(F.col("station").alias("neighbour"), *when, F.col("own").alias("offered"))
-    return theirs.join(pairs, "neighbour").drop("neighbour")
-
-
 def _placed(values: DataFrame, stations: DataFrame) -> DataFrame:
     """``values`` of registered stations with their ``latitude`` and ``longitude``. The registry is small, so it goes to the values."""
     return values.join(F.broadcast(station_coordinates(stations)), "station")
@@ -125,12 +119,21 @@ def temperature_breaks(temps: DataFrame, stations: DataFrame, radius_km: float =
 
     Works on yearly offsets from the neighbours' mean, at most one row per station and year.
     """
-    known = station_coordinates(stations).select("station")
-    monthly = station_monthly_temperature(temps, years).join(known, "station", "left_semi").withColumnRenamed("avg_temp", "own")
-    pairs = neighbour_pairs(stations, radius_km).select("station", "neighbour")
-    around = _neighbour_values(monthly, pairs, "year", "month").groupBy("station", "year", "month").agg(F.avg("offered").alias("around"))
-    yearly = (monthly.join(around, ["station", "year", "month"]).groupBy("station", "year")
-              .agg(F.avg(F.col("own") - F.col("around")).alias("offset")))
+
+    def offsets(year: pd.DataFrame) -> pd.DataFrame:
+        (station, names), month = pd.factorize(year["station"]), year["month"].to_numpy() - 1
+        first = np.unique(station, return_index=True)[1]
+        own, known = np.zeros((2, len(names), 12))
+        own[station, month], known[station, month] = year["own"], 1
+        around = sums_around(on_sphere(*(year[c].to_numpy()[first] for c in ("latitude", "longitude"))), np.hstack((known, own)), (radius_km,))[0]
+        n, total = around[:, :12], around[:, 12:]
+        counts = (known > 0) & (n > 0)
+        offset = np.where(counts, own - total / np.maximum(n, 1), 0).sum(axis=1)
+        some = counts.any(axis=1)
+        return pd.DataFrame({"station": names[some], "year": year["year"].iloc[0], "offset": offset[some] / counts[some].sum(axis=1)})
+
+    monthly = station_monthly_temperature(temps, years).withColumnRenamed("avg_temp", "own")
+    yearly = _placed(monthly, stations).groupBy("year").applyInPandas(offsets, "station string, year int, offset double")
     whole = Window.partitionBy("station")
     until, after = (whole.orderBy("year").rowsBetween(*rows) for rows in
                     ((Window.unboundedPreceding, Window.currentRow), (1, Window.unboundedFollowing)))

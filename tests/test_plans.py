@@ -86,7 +86,7 @@ def test_year_partitioned_archive_reads_only_its_years(spark, tables, scratch):
     assert sorted(counts.collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("job", [nb.neighbour_temperature_check, nb.station_gap_fill_holdout])
+@pytest.mark.parametrize("job", [nb.neighbour_temperature_check, nb.station_gap_fill_holdout, nb.station_temperature_breaks])
 def test_pairs_of_neighbours_never_become_rows_for_each_day(spark, tables, job):
     plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "neighbour#" not in plan
