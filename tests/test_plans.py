@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from climaframe.operators import climate, extremes, forecast as forecasts, thresholds
+from climaframe.operators import climate, extremes, forecast as forecasts, storms, thresholds
 from climaframe.plans import archive, feed, forecast, neighbours as nb, precipitation, temperature
 from climaframe.sources import tables as t
 
@@ -90,3 +90,11 @@ def test_year_partitioned_archive_reads_only_its_years(spark, tables, scratch):
 def test_pairs_of_neighbours_never_become_rows_for_each_day(spark, tables, job):
     plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert "neighbour#" not in plan
+
+
+def test_heavy_days_look_for_each_other_and_not_for_all_stations(spark, tables, monkeypatch):
+    seen = []
+    connected = storms.connected
+    monkeypatch.setattr(storms, "connected", lambda nodes, links: seen.append(links) or connected(nodes, links))
+    storms.heavy_rain_storms(t.precipitation_readings(spark, tables), t.stations(spark, tables))
+    assert "neighbour#" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
