@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from climaframe.operators import climate, extremes, forecast as forecasts, storms, thresholds
+from climaframe.operators import climate, extremes, forecast as forecasts, gapfill, storms, thresholds
 from climaframe.plans import archive, feed, forecast, neighbours as nb, precipitation, temperature
 from climaframe.sources import tables as t
 
@@ -98,3 +98,9 @@ def test_heavy_days_look_for_each_other_and_not_for_all_stations(spark, tables,
     monkeypatch.setattr(storms, "connected", lambda nodes, links: seen.append(links) or connected(nodes, links))
     storms.heavy_rain_storms(t.precipitation_readings(spark, tables), t.stations(spark, tables))
     assert "neighbour#" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_gaps_are_filled_without_listing_pairs_of_neighbours(spark, tables, monkeypatch):
+    monkeypatch.setattr(gapfill, "neighbour_pairs", None)
+    filled = gapfill.fill_gaps(t.temperature_readings(spark, tables), t.stations(spark, tables))
+    assert filled.where("filled_round > 0").count() > 0
