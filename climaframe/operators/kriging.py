@@ -11,26 +11,61 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaframe.functions.geo import EARTH_RADIUS_KM
-from climaframe.operators.near import near_stations, neighbour_pairs
+from climaframe.operators.near import blocks_around, cosine_of, on_sphere
 from climaframe.operators.selection import station_coordinates
 
 
 def variograms(monthly: DataFrame, stations: DataFrame, radius_km: float = 300.0) -> DataFrame:
-    """month, nugget, slope: half the mean squared difference of two stations in a month is nugget + slope * km."""
-    pairs = neighbour_pairs(stations, radius_km).where("station < neighbour")
-    theirs = monthly.select("year", "month", F.col("station").alias("neighbour"), F.col("avg_temp").alias("other"))
-    half = (F.col("avg_temp") - F.col("other")) * (F.col("avg_temp") - F.col("other")) / 2
-    fits = (monthly.join(pairs, "station").join(theirs, ["year", "month", "neighbour"]).groupBy("month")
-            .agg(F.regr_slope(half, "distance_km").alias("slope"), F.avg(half).alias("middle"), F.avg("distance_km").alias("km")))
+    """month, nugget, slope: half the mean squared difference of two stations in a month is nugget + slope * km.
+
+    The stations of a year meet in one task, which finds their distances once for all months and returns sums over pairs only.
+    """
+    sums = ["n", "km", "km_km", "half", "half_km"]
+
+    def compare(year: pd.DataFrame) -> pd.DataFrame:
+        places, known, value = _by_month(year)
+        # Differences stay the same, and squares stay small.
+        value = np.where(known > 0, value - value.sum() / max(known.sum(), 1), 0)
+        total = np.zeros((len(sums), 12))
+        offered = np.hstack((known, value, value * value))
+        for rows, columns, cosines in blocks_around(places, places, radius_km):
+            near = (cosines >= cosine_of(radius_km)) & (rows[:, None] < columns)
+            km = np.where(near, EARTH_RADIUS_KM * np.arccos(np.clip(cosines, -1, 1)), 0)
+            close = np.flatnonzero(near & (cosines > 1 - 1e-7))  # where the arc cosine is not exact
+            a, b = np.unravel_index(close, near.shape)
+            km[a, b] = 2 * EARTH_RADIUS_KM * np.arcsin(np.linalg.norm(places[rows[a]] - places[columns[b]], axis=1) / 2)
+            k, v = known[rows], value[rows]
+            for weights, n, half in ((near.astype(float), 0, 3), (km, 1, 4)):
+                count, of_value, of_square = np.split(weights @ offered[columns], 3, axis=1)
+                total[n] += (k * count).sum(axis=0)
+                total[half] += (v * v * count - 2 * v * of_value + k * of_square).sum(axis=0) / 2
+            total[2] += (k * ((km * km) @ known[columns])).sum(axis=0)
+        return pd.DataFrame(dict(zip(sums, total))).assign(month=np.arange(1, 13))
+
+    placed = monthly.join(F.broadcast(station_coordinates(stations)), "station")
+    fits = (placed.groupBy("year").applyInPandas(compare, ", ".join(f"{c} double" for c in sums) + ", month int")
+            .groupBy("month").agg(*(F.sum(c).alias(c) for c in sums)).where("n > 0"))
+    spread = F.col("n") * F.col("km_km") - F.col("km") * F.col("km")
+    fits = fits.select("month", F.when(spread > 1e-9 * F.col("n") * F.col("km_km"), (F.col("n") * F.col("half_km") - F.col("km") * F.col("half")) / spread).alias("slope"),
+                       (F.col("half") / F.col("n")).alias("middle"), (F.col("km") / F.col("n")).alias("km"))
     # Stations never get more alike with distance, and no place differs from itself by less than nothing.
     slope = F.greatest(F.least(F.coalesce("slope", F.lit(0.0)), F.col("middle") / F.col("km")), F.lit(1e-6))
     return fits.select("month", F.greatest(F.col("middle") - slope * F.col("km"), F.lit(0.0)).alias("nugget"), slope.alias("slope"))
 
 
+def _by_month(year: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the stations of a year in order of their names: places on the unit sphere, and for each month whether they have a mean, and the mean."""
+    station, names = pd.factorize(year["station"], sort=True)
+    first = np.unique(station, return_index=True)[1]
+    known, value = np.zeros((2, len(names), 12))
+    known[station, year["month"] - 1], value[station, year["month"] - 1] = 1, year["avg_temp"]
+    return on_sphere(*(year[c].to_numpy()[first] for c in ("latitude", "longitude"))), known, value
+
+
 def _km(lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray) -> np.ndarray:
     half = np.sin((lat_b - lat_a) / 2) ** 2 + np.cos(lat_a) * np.cos(lat_b) * np.sin((lon_b - lon_a) / 2) ** 2
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(half, 0, 1)))
@@ -55,12 +90,27 @@ def solve(values: np.ndarray, lat: np.ndarray, lon: np.ndarray, km: np.ndarray,
 def krige(points: DataFrame, monthly: DataFrame, stations: DataFrame, radius_km: float = 300.0, most_stations: int = 8) -> DataFrame:
     """latitude, longitude, year, month, avg_temp, std_error, n_stations for each of ``points`` (``latitude``, ``longitude``) and each
     month in which a station within ``radius_km`` reported."""
-    nearest_first = Window.partitionBy("latitude", "longitude", "year", "month").orderBy("distance_km", "station")
-    places = station_coordinates(stations).select("station", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    near = near_stations(points.select("latitude", "longitude").distinct(), stations, radius_km).join(places, "station").join(monthly, "station")
-    chosen = near.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= most_stations)
-    lists = chosen.groupBy("latitude", "longitude", "year", "month").agg(
-        *(F.collect_list(c).alias(c) for c in ("avg_temp", "lat", "lon", "distance_km"))).join(F.broadcast(variograms(monthly, stations, radius_km)), "month")
+    found = ["avg_temp", "lat", "lon", "distance_km"]
+
+    def nearest(points: pd.DataFrame, year: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(points) and len(year):
+            _, known, value = _by_month(year)
+            lat, lon = year.drop_duplicates("station").sort_values("station")[["latitude", "longitude"]].to_numpy().T
+            for a, b in points[["latitude", "longitude"]].to_numpy():
+                km = _km(*np.radians((a, b)), np.radians(lat), np.radians(lon))
+                near = np.flatnonzero(km <= radius_km)
+                near = near[np.argsort(km[near], kind="stable")]
+                for month in np.flatnonzero(known[near].any(axis=0)):
+                    chosen = near[known[near, month] > 0][:most_stations]
+                    rows.append((a, b, year["year"].iloc[0], month + 1, value[chosen, month], lat[chosen], lon[chosen], km[chosen]))
+        return pd.DataFrame(rows, columns=["latitude", "longitude", "year", "month", *found])
+
+    placed = monthly.join(F.broadcast(station_coordinates(stations)), "station")
+    asked = points.select("latitude", "longitude").distinct().crossJoin(monthly.select(F.col("year").alias("asked")).distinct())
+    lists = (asked.groupBy("asked").cogroup(placed.groupBy("year"))
+             .applyInPandas(nearest, "latitude double, longitude double, year int, month int, " + ", ".join(f"{c} array<double>" for c in found))
+             .join(F.broadcast(variograms(monthly, stations, radius_km)), "month"))
 
     def estimate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from climaframe.operators import climate, extremes, forecast as forecasts, gapfill, storms, thresholds
+from climaframe.operators import climate, extremes, forecast as forecasts, gapfill, kriging, storms, thresholds
 from climaframe.plans import archive, feed, forecast, neighbours as nb, precipitation, temperature
 from climaframe.sources import tables as t
 
@@ -104,3 +104,9 @@ def test_gaps_are_filled_without_listing_pairs_of_neighbours(spark, tables, monk
     monkeypatch.setattr(gapfill, "neighbour_pairs", None)
     filled = gapfill.fill_gaps(t.temperature_readings(spark, tables), t.stations(spark, tables))
     assert filled.where("filled_round > 0").count() > 0
+
+
+def test_variograms_add_up_pairs_without_listing_them(spark, tables):
+    monthly = climate.station_monthly_temperature(t.temperature_readings(spark, tables))
+    fits = kriging.variograms(monthly, t.stations(spark, tables))
+    assert "neighbour#" not in fits._jdf.queryExecution().optimizedPlan().toString()
