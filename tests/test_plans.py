@@ -112,7 +112,7 @@ def test_variograms_add_up_pairs_without_listing_them(spark, tables):
     assert "neighbour#" not in fits._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [forecast.kernel_forecast_backtest, forecast.kernel_bandwidth_search])
+@pytest.mark.parametrize("job", [forecast.kernel_forecast_backtest, forecast.kernel_bandwidth_search, forecast.kernel_forecast_backtest_summary])
 def test_only_observed_hours_are_forecast_in_back_tests(spark, tables, job):
     # A table of all target hours of all station-days would have to be joined back by target.
     assert "target_id#" not in job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
