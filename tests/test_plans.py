@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from climaframe.operators import climate, extremes, forecast as forecasts, gapfill, kriging, storms, thresholds
+from climaframe.operators import (climate, extremes, forecast as forecasts, gapfill, kriging, latest, models, neighbours, quality, storms,
+                                  thresholds)
 from climaframe.plans import archive, feed, forecast, neighbours as nb, precipitation, temperature
 from climaframe.sources import tables as t
 
@@ -116,3 +117,8 @@ def test_variograms_add_up_pairs_without_listing_them(spark, tables):
 def test_only_observed_hours_are_forecast_in_back_tests(spark, tables, job):
     # A table of all target hours of all station-days would have to be joined back by target.
     assert "target_id#" not in job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_verdicts_need_one_shuffle_of_the_archive(spark, tables):
+    text = plan(neighbours.with_verdict(t.temperature_readings(spark, tables), t.stations(spark, tables)))
+    assert text.count("hashpartitioning(date#") == 1 and "SortMergeJoin" not in text and "Window" not in text
