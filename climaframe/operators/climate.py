@@ -81,7 +81,12 @@ def station_monthly_anomaly(temps: DataFrame, years: tuple[int, int] = REGION_YE
 
 def annual_means(temps: DataFrame, years: tuple[int, int] = REGION_YEARS) -> DataFrame:
     """station, year, annual: the plain mean of the year's monthly means."""
-    return station_monthly_temperature(temps, years).groupBy("station", "year").agg(F.avg("avg_temp").alias("annual"))
+    return annual_from_monthly(station_monthly_temperature(temps, years))
+
+
+def annual_from_monthly(monthly: DataFrame) -> DataFrame:
+    """``annual_means`` from the result of ``station_monthly_temperature``."""
+    return monthly.groupBy("station", "year").agg(F.avg("avg_temp").alias("annual"))
 
 
 def station_warming_trend(temps: DataFrame, years: tuple[int, int] = REGION_YEARS) -> DataFrame:

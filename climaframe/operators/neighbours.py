@@ -167,7 +167,12 @@ def fill_errors(temps: DataFrame, stations: DataFrame, radii_km: tuple[int, ...]
 
 def temperature_breaks(temps: DataFrame, stations: DataFrame, radius_km: float = 100.0, years: tuple[int, int] = (1950, 2014),
                        least_years: int = 10) -> DataFrame:
-    """The year in which each station's temperatures shifted most against its neighbours (standard normal homogeneity test).
+    """The year in which each station's temperatures shifted most against its neighbours (standard normal homogeneity test)."""
+    return breaks_from_monthly(station_monthly_temperature(temps, years), stations, radius_km, least_years)
+
+
+def breaks_from_monthly(monthly: DataFrame, stations: DataFrame, radius_km: float = 100.0, least_years: int = 10) -> DataFrame:
+    """``temperature_breaks`` from the result of ``station_monthly_temperature``.
 
     Works on yearly offsets from the neighbours' mean, at most one row per station and year.
     """
@@ -184,8 +189,7 @@ def temperature_breaks(temps: DataFrame, stations: DataFrame, radius_km: float =
         some = counts.any(axis=1)
         return pd.DataFrame({"station": names[some], "year": year["year"].iloc[0], "offset": offset[some] / counts[some].sum(axis=1)})
 
-    monthly = station_monthly_temperature(temps, years).withColumnRenamed("avg_temp", "own")
-    yearly = _placed(monthly, stations).groupBy("year").applyInPandas(offsets, "station string, year int, offset double")
+    yearly = _placed(monthly.withColumnRenamed("avg_temp", "own"), stations).groupBy("year").applyInPandas(offsets, "station string, year int, offset double")
     whole = Window.partitionBy("station")
     until, after = (whole.orderBy("year").rowsBetween(*rows) for rows in
                     ((Window.unboundedPreceding, Window.currentRow), (1, Window.unboundedFollowing)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climaframe.operators import kriging, latest, neighbours
-from climaframe.operators.climate import annual_means, station_monthly_temperature
+from climaframe.operators.climate import REGION_YEARS, annual_from_monthly, station_monthly_temperature
 from climaframe.session import enable_checkpoints, run_folder
 from climaframe.sources import tables as t
 from climaframe.sources.sinks import saved_result, saved_table
@@ -29,10 +29,14 @@ def station_temperature_breaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_corrected_warming_trends(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each station's warming trend before and after correcting its clearest break, so that a move or a new sensor does not pass
-    for climate change. Writes the annual means (``series``) and the trends (``trends``) to ``output`` or a new folder."""
+    for climate change. Writes the annual means (``series``) and the trends (``trends``) to ``output`` or a new folder.
+
+    The readings are reduced to monthly means once; these are stored, and both the breaks and the annual means come from them.
+    """
     output = output or run_folder(spark, "corrected-trends")
     temps, stations = t.temperature_readings(spark, tables), t.stations(spark, tables)
-    series = neighbours.corrected_annual_means(annual_means(temps), neighbours.temperature_breaks(temps, stations))
+    monthly = saved_table(station_monthly_temperature(temps, REGION_YEARS), None)
+    series = neighbours.corrected_annual_means(annual_from_monthly(monthly), neighbours.breaks_from_monthly(monthly, stations))
     series = saved_table(series, f"{output}/series")
     return saved_result(neighbours.corrected_trends(series), f"{output}/trends", [F.col("station")])
 

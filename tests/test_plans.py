@@ -119,6 +119,13 @@ def test_only_observed_hours_are_forecast_in_back_tests(spark, tables, job):
     assert "target_id#" not in job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_corrected_trends_reduce_the_readings_once(spark, tables, monkeypatch):
+    seen, saved = [], nb.saved_table
+    monkeypatch.setattr(nb, "saved_table", lambda df, path: seen.append(df) or saved(df, path))
+    nb.publish_corrected_warming_trends(spark, tables)
+    assert ["temperature_readings" in "".join(df.inputFiles()) for df in seen] == [True, False]
+
+
 def test_verdicts_need_one_shuffle_of_the_archive(spark, tables):
     text = plan(neighbours.with_verdict(t.temperature_readings(spark, tables), t.stations(spark, tables)))
     assert text.count("hashpartitioning(date#") == 1 and "SortMergeJoin" not in text and "Window" not in text
