@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from climaframe.operators.near import near_stations
+from climaframe.operators.selection import dealt_out
 
 
 def latest_readings(requests: DataFrame, temps: DataFrame, stations: DataFrame, radius_km: float = 100.0) -> DataFrame:
@@ -13,13 +14,18 @@ def latest_readings(requests: DataFrame, temps: DataFrame, stations: DataFrame,
     last reading dated before the target date.
 
     Readings are reduced to the last one of each day, and requests to the days they ask a station about. One pass over a
-    station's days then answers all of them, so neither a busy station nor many requests for one place make a large task.
+    station's days then answers all of them, so neither a busy station nor many requests for one place make a large task. Readings
+    are dealt out by day before they are reduced, as picking the last one sorts them: a task sorts its days, not a whole file.
     """
     near = near_stations(requests.select("request_id", "latitude", "longitude", "target_date"), stations, radius_km)
     asked = near.select("station", F.col("target_date").alias("day")).distinct()
     latest = F.max(F.struct("time", "received_at", "value")).alias("latest")
-    days = (temps.where(F.col("value").isNotNull()).join(asked.select("station").distinct(), "station", "left_semi")
-            .groupBy("station", "date").agg(latest).select("station", F.col("date").alias("day"), F.struct("date", "latest.time", "latest.value").alias("found")))
+    # At most one row per registered station, so no station's readings have to meet in one task.
+    around = F.broadcast(asked.select("station").distinct())
+    measured = (temps.where(F.col("value").isNotNull()).select("station", "date", "time", "received_at", "value")
+                .join(around, "station", "left_semi"))
+    days = (dealt_out(measured, temps.count(), "station", "date").groupBy("station", "date").agg(latest)
+            .select("station", F.col("date").alias("day"), F.struct("date", "latest.time", "latest.value").alias("found")))
     # On its own day, a question comes before the readings.
     timeline = days.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     until = Window.partitionBy("station").orderBy("day", F.col("asked").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from climaframe.functions.calendar import utc_date, year_of
+from climaframe.operators.selection import dealt_out
 
 ROW_COLUMNS = ["station", "date", "time", "value", "quality", "received_at"]
 READING_KEY = ["station", "date", "time", "value", "quality"]

@@ -126,6 +126,11 @@ def test_corrected_trends_reduce_the_readings_once(spark, tables, monkeypatch):
     assert ["temperature_readings" in "".join(df.inputFiles()) for df in seen] == [True, False]
 
 
+def test_latest_readings_sort_days_and_not_whole_files_or_stations(spark, tables):
+    text = plan(latest.latest_readings(t.forecast_requests(spark, tables), t.temperature_readings(spark, tables), t.stations(spark, tables)))
+    assert re.search(r"hashpartitioning\(station#\d+, date#\d+, \d+\), REPARTITION_BY_NUM", text)
+
+
 def test_verdicts_need_one_shuffle_of_the_archive(spark, tables):
     text = plan(neighbours.with_verdict(t.temperature_readings(spark, tables), t.stations(spark, tables)))
     assert text.count("hashpartitioning(date#") == 1 and "SortMergeJoin" not in text and "Window" not in text
