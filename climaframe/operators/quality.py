@@ -100,8 +100,12 @@ def data_completeness(temps: DataFrame) -> DataFrame:
 
 
 def compact_archive(temps: DataFrame) -> DataFrame:
-    """One row per distinct (station, date, time, value, quality) with its earliest received_at."""
-    return (temps.groupBy(*READING_KEY).agg(F.min("received_at").alias("received_at"))
+    """One row per distinct (station, date, time, value, quality) with its earliest received_at.
+
+    Few readings are copies, so they are dealt out before they are grouped: a task that reads a large file would otherwise
+    hold nearly all of its readings as groups.
+    """
+    return (dealt_out(temps, temps.count(), *READING_KEY).groupBy(*READING_KEY).agg(F.min("received_at").alias("received_at"))
             .select(*ROW_COLUMNS))
 
 

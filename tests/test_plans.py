@@ -126,6 +126,11 @@ def test_corrected_trends_reduce_the_readings_once(spark, tables, monkeypatch):
     assert ["temperature_readings" in "".join(df.inputFiles()) for df in seen] == [True, False]
 
 
+def test_compaction_holds_no_groups_of_a_whole_file(spark, tables):
+    ops = nodes(plan(quality.compact_archive(t.temperature_readings(spark, tables))))
+    assert ops.index("Exchange") < ops.index("HashAggregate")
+
+
 def test_latest_readings_sort_days_and_not_whole_files_or_stations(spark, tables):
     text = plan(latest.latest_readings(t.forecast_requests(spark, tables), t.temperature_readings(spark, tables), t.stations(spark, tables)))
     assert re.search(r"hashpartitioning\(station#\d+, date#\d+, \d+\), REPARTITION_BY_NUM", text)
