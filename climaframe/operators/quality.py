@@ -127,12 +127,15 @@ def _matching_key(other: DataFrame, prefix: str):
 def rows_to_add(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
     """New readings not yet in the archive, once per (station, date, time, value, quality), earliest arrival.
 
-    The archive is only probed: it is semi-joined to the (small) set of new keys, and the new rows are then
-    anti-joined to the keys found, so the archive is scanned but never the build side of a join.
+    The archive is only probed: its readings of the days that new ones are from (at most one row per day of the calendar) are
+    semi-joined to the (small) set of new keys, and the new rows are then anti-joined to the keys found. So the archive is
+    scanned, but never the build side of a join, and its other days are not shuffled.
     """
     fresh = new_rows.groupBy(*READING_KEY).agg(F.min("received_at").alias("received_at"))
     keys, cond = _matching_key(fresh, "k_")
-    present = archive.select(*READING_KEY).join(keys, cond, "left_semi").distinct()
+    days = F.broadcast(new_rows.select(F.col("date").alias("new_date")).distinct())
+    of_days = archive.select(*READING_KEY).join(days, F.col("date").eqNullSafe(F.col("new_date")), "left_semi")
+    present = of_days.join(keys, cond, "left_semi").distinct()
     found, cond = _matching_key(present, "p_")
     return fresh.join(found, cond, "left_anti").select(*ROW_COLUMNS)
 

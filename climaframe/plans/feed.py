@@ -92,7 +92,8 @@ def refresh_region_climate_report(spark: SparkSession, tables: str, archives: st
     (``output`` or a new one) also receives the readings added, the rejected lines and the report, latest month first.
     """
     output = output or run_folder(spark, "region-report")
-    classified = _classified(spark, tables)
+    # Stored, since the lines are parsed for the quarantine and for both archives.
+    classified = saved_table(_classified(spark, tables), None)
     saved_table(feed.quarantine(classified), f"{output}/quarantine")
     enlarged, added = {}, {}
     for kind in ("temperature", "precipitation"):

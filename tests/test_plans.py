@@ -136,6 +136,12 @@ def test_latest_readings_sort_days_and_not_whole_files_or_stations(spark, tables
     assert re.search(r"hashpartitioning\(station#\d+, date#\d+, \d+\), REPARTITION_BY_NUM", text)
 
 
+def test_only_days_with_new_readings_are_looked_up_in_the_archive(spark, tables):
+    archived = t.temperature_readings(spark, tables)
+    text = plan(quality.rows_to_add(archived, archived.where("date = DATE '2010-01-01'")))
+    assert "BroadcastHashJoin LeftSemi" in text.replace("BroadcastHashJoin  ", "BroadcastHashJoin ") and "new_date" in text
+
+
 def test_verdicts_need_one_shuffle_of_the_archive(spark, tables):
     text = plan(neighbours.with_verdict(t.temperature_readings(spark, tables), t.stations(spark, tables)))
     assert text.count("hashpartitioning(date#") == 1 and "SortMergeJoin" not in text and "Window" not in text
