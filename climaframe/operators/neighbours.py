@@ -84,7 +84,7 @@ def contradicted_readings(temps: DataFrame, stations: DataFrame, radius_km: floa
             difference = rows["value"].to_numpy() - expected
             far = _contradicted(n, difference, degrees)
             yield rows.loc[far, ["station", "day", "time", "value", "quality"]].assign(
-                n_neighbours=n[of][far], expected=expected[of][far], difference=difference[far])
+                n_neighbours=n[far], expected=expected[far], difference=difference[far])
 
     readings = by_day(temps.where("value IS NOT NULL AND date IS NOT NULL AND time IS NOT NULL").select("station", "date", "time", "value", "quality"))
     found = _placed(readings, stations).withColumn("day", F.unix_date("date")).drop("date").sortWithinPartitions("day").mapInPandas(

@@ -145,3 +145,10 @@ def test_only_days_with_new_readings_are_looked_up_in_the_archive(spark, tables)
 def test_verdicts_need_one_shuffle_of_the_archive(spark, tables):
     text = plan(neighbours.with_verdict(t.temperature_readings(spark, tables), t.stations(spark, tables)))
     assert text.count("hashpartitioning(date#") == 1 and "SortMergeJoin" not in text and "Window" not in text
+
+
+def test_readings_to_score_reuse_what_others_are_compared_with(spark, tables, monkeypatch):
+    calls, compared = [], models.compared_days
+    monkeypatch.setattr(models, "compared_days", lambda *args: calls.append(args) or compared(*args))
+    models.suspect_scores(t.temperature_readings(spark, tables), t.stations(spark, tables))
+    assert len(calls) == 1
