@@ -194,7 +194,7 @@ class ChunkCache:
     a task is done with the owner."""
 
     def __init__(self, learn: Callable[[list[str], np.ndarray], None], forget: Callable[[], None],
-                 bits: int = 21, most: int = 1 << 21):
+                 bits: int = 21, most: int = 1 << 20):
         self.learn, self.forget, self.most = WeakMethod(learn), forget, most
         self.shift = np.uint64(64 - bits)
         self.keys = np.zeros(1 << bits, np.uint64)
