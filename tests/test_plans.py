@@ -152,3 +152,10 @@ def test_readings_to_score_reuse_what_others_are_compared_with(spark, tables, mo
     monkeypatch.setattr(models, "compared_days", lambda *args: calls.append(args) or compared(*args))
     models.suspect_scores(t.temperature_readings(spark, tables), t.stations(spark, tables))
     assert len(calls) == 1
+
+
+@pytest.mark.parametrize("job", [forecast.kernel_forecast_backtest_summary])
+def test_back_tests_shuffle_the_readings_once(spark, tables, job):
+    # By station and day there are nearly as many rows as readings, so groups of them would be shuffled like the readings.
+    text = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[station#\d+, (target_)?date#", text)
