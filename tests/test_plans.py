@@ -154,7 +154,7 @@ def test_readings_to_score_reuse_what_others_are_compared_with(spark, tables, mo
     assert len(calls) == 1
 
 
-@pytest.mark.parametrize("job", [forecast.kernel_forecast_backtest_summary])
+@pytest.mark.parametrize("job", [forecast.kernel_forecast_backtest_summary, forecast.kernel_bandwidth_search])
 def test_back_tests_shuffle_the_readings_once(spark, tables, job):
     # By station and day there are nearly as many rows as readings, so groups of them would be shuffled like the readings.
     text = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
