@@ -159,3 +159,11 @@ def test_back_tests_shuffle_the_readings_once(spark, tables, job):
     # By station and day there are nearly as many rows as readings, so groups of them would be shuffled like the readings.
     text = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[station#\d+, (target_)?date#", text)
+
+
+@pytest.mark.parametrize("job", [forecast.kernel_forecast_backtest, forecast.kernel_bandwidth_search])
+def test_back_tests_shuffle_packed_readings(spark, tables, job):
+    # A row for each reading takes several times the disk of arrays, and joined calendars fill the memory of Spark's driver.
+    text = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[block#\d+\], \d+\n[^\n]*Union[^\n]*\n(?:[^\n]*Project[^\n]*\n)?[^\n]*MapInPandas _packed", text)
+    assert "target_date" not in "".join(re.findall(r"Join [^\n]*", text))
