@@ -12,7 +12,7 @@ from climaframe.operators import evaluation, kriging, near, regions, storms
 from climaframe.operators.climate import station_monthly_temperature
 from climaframe.plans import spells as sp
 from climaframe.sources import sinks, tables as t
-from climaframe.streaming import jobs as sj
+from climaframe.streaming import common, jobs as sj
 
 
 def km(a, b):
@@ -167,3 +167,28 @@ def test_an_empty_archive_has_no_back_test(spark, tables):
     scored = evaluation.forecast_backtest(none, stations)
     assert scored.count() == 0 and evaluation.backtest_summary(scored).count() == 0
     assert evaluation.bandwidth_search(none, stations).count() == 0
+
+
+def test_streams_read_single_files_by_uri(spark, tables, tmp_path):
+    by_path = sj.stream_precipitation_with_temperature(spark, tables, state=f"{tmp_path}/path")
+    by_uri = sj.stream_precipitation_with_temperature(spark, f"file://{tables}", state=f"{tmp_path}/uri")
+    assert Counter(map(tuple, by_uri.collect())) == Counter(map(tuple, by_path.collect()))
+
+
+def test_a_whole_archive_leaves_only_readings_that_can_still_find_a_partner(spark, tables, tmp_path):
+    sj.stream_precipitation_with_temperature(spark, tables, state=f"{tmp_path}/state")
+    held = spark.read.parquet(f"{tmp_path}/state/held")
+    in_use = {"temperature": "value IS NOT NULL", "precipitation": "value > 0"}
+    newest = min(t.read_table(spark, tables, f"{kind}_readings").where(f"{wanted} AND datediff(received_at, date) <= 30")
+                 .agg(F.max(F.to_date("received_at"))).first()[0] for kind, wanted in in_use.items())
+    assert held.where(F.col("date") < F.date_sub(F.lit(newest), 32)).count() == 0
+
+
+def test_rows_of_a_broken_off_write_do_not_count(spark, tmp_path):
+    rows = spark.createDataFrame([(1,), (1,)], "x int")
+    # Made up for the test: what a writer leaves that stopped before its folder was complete.
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/out/batch=0/attempt=0")
+    for _ in range(2):
+        common.write_whole(rows, f"{tmp_path}/out", 0)
+    assert common.read_whole(spark, f"{tmp_path}/out", "x int").count() == 2
+    assert common.read_whole(spark, f"{tmp_path}/out", "x int", before=0).count() == 0
